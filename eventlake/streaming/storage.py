@@ -1,0 +1,16 @@
+"""Minimal storage checks through the session's Hadoop file system client, so the
+same code works for local paths, HDFS and object stores."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the direct children of ``path``; empty if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
