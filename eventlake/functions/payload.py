@@ -48,7 +48,7 @@ def is_single_object(text: Column) -> Column:
     ``json_object_keys`` accepts the text only if its first value is an object;
     wrapping the text in brackets and asking for the array length rejects anything
     after that object (a second object, junk) and malformed text. NULL input gives
-    NULL.
+    False.
     """
     keys = F.json_object_keys(text)
     one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
