@@ -21,34 +21,40 @@ from eventlake.functions import (
 from eventlake.operators.sequence import with_previous
 
 
-def bad_payload_reason(feed: Feed) -> Column:
-    """Why a record's payload does not decode cleanly, or NULL when it does.
+def with_payload_checks(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add ``reason``: why a record's payload does not decode cleanly, or NULL.
 
     First match wins: 'empty' (NULL or no bytes), 'not_object' (not exactly one
     JSON object), 'wrong_type' (a declared non-string field holds a value of the
-    wrong kind), 'no_ts' (ts missing or null).
+    wrong kind), 'no_ts' (ts missing or null). The typed and raw parses are made
+    once per record in their own projection, then compared field by field.
     """
     text = payload_text("value")
-    typed = decode_payload(text, feed.schema)
-    raw = raw_fields(text, feed.schema)
-    mistyped = [raw[n].isNotNull() & typed[n].isNull()
+    parsed = records.withColumns({
+        "_text": text,
+        "_typed": decode_payload(text, feed.schema),
+        "_raw": raw_fields(text, feed.schema),
+        "_object": is_single_object(text),
+    })
+    mistyped = [F.col(f"_raw.{n}").isNotNull() & F.col(f"_typed.{n}").isNull()
                 for n, t in feed.fields if t != "string"]
-    return (F.when(F.col("value").isNull() | (F.length("value") == 0), "empty")
-            .when(~is_single_object(text), "not_object")
-            .when(reduce(lambda a, b: a | b, mistyped), "wrong_type")
-            .when(raw["ts"].isNull(), "no_ts"))
+    reason = (F.when(F.col("value").isNull() | (F.length("value") == 0), "empty")
+              .when(~F.col("_object"), "not_object")
+              .when(reduce(lambda a, b: a | b, mistyped), "wrong_type")
+              .when(F.col("_raw.ts").isNull(), "no_ts"))
+    return parsed.withColumn("reason", reason).drop("_typed", "_raw", "_object")
 
 
 def quarantine(records: DataFrame, feed: Feed) -> DataFrame:
     """Records whose payload is bad, with the reason; good records are left out."""
-    return (records.select("partition", "offset", payload_text("value").alias("value"),
-                           bad_payload_reason(feed).alias("reason"))
+    return (with_payload_checks(records, feed)
+            .select("partition", "offset", F.col("_text").alias("value"), "reason")
             .filter(F.col("reason").isNotNull()))
 
 
 def decode_error_summary(records_by_feed: list[tuple[Feed, DataFrame]]) -> DataFrame:
-    parts = [r.select(F.lit(f.topic).alias("topic"), utc_date("timestamp").alias("date"),
-                      bad_payload_reason(f).alias("reason"))
+    parts = [with_payload_checks(r, f).select(F.lit(f.topic).alias("topic"),
+                                             utc_date("timestamp").alias("date"), "reason")
              for f, r in records_by_feed]
     rows = reduce(DataFrame.unionByName, parts).filter(F.col("reason").isNotNull())
     return rows.groupBy("topic", "date", "reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -60,9 +60,20 @@ def read_topic(
     return reader.load()
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Archived topic records as a batch DataFrame."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Archived topic records as a batch DataFrame.
+
+    Like the Kafka source's ``minPartitions``: when the files yield fewer scan
+    splits than ``min_partitions`` (default: the cluster's parallelism), for
+    example a few files of one row group each, the records are spread
+    round-robin so that JSON decoding runs on every core. Large archives already
+    have more splits and are left as they are (no shuffle).
+    """
+    df = spark.read.schema(ENVELOPE).parquet(path)
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
 
 
 def read_topic_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
