@@ -47,17 +47,22 @@ def with_payload_checks(records: DataFrame, feed: Feed) -> DataFrame:
 
 def quarantine(records: DataFrame, feed: Feed) -> DataFrame:
     """Records whose payload is bad, with the reason; good records are left out."""
+    # A generator over [reason] minus NULLs keeps bad rows only; unlike a filter it
+    # is not pushed below the parse projection, so each payload is parsed once.
     return (with_payload_checks(records, feed)
-            .select("partition", "offset", F.col("_text").alias("value"), "reason")
-            .filter(F.col("reason").isNotNull()))
+            .select("partition", "offset", F.col("_text").alias("value"),
+                    F.explode(F.array_compact(F.array("reason"))).alias("reason")))
 
 
 def decode_error_summary(records_by_feed: list[tuple[Feed, DataFrame]]) -> DataFrame:
     parts = [with_payload_checks(r, f).select(F.lit(f.topic).alias("topic"),
                                              utc_date("timestamp").alias("date"), "reason")
              for f, r in records_by_feed]
-    rows = reduce(DataFrame.unionByName, parts).filter(F.col("reason").isNotNull())
-    return rows.groupBy("topic", "date", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    rows = reduce(DataFrame.unionByName, parts)
+    # Good rows form the NULL-reason groups; filtering on the aggregate keeps the
+    # payload parses in one projection per record.
+    agg = rows.groupBy("topic", "date", "reason").agg(F.count("reason").alias("rows"))
+    return agg.filter(F.col("rows") > 0)
 
 
 def schema_drift(spark: SparkSession, records_by_feed: list[tuple[Feed, DataFrame]]) -> DataFrame:
