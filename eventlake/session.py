@@ -14,13 +14,16 @@ def work_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     When the session names none (a local test session), a private folder is made
-    and registered so that later calls and ``DataFrame.checkpoint`` agree on it.
+    and registered with ``setCheckpointDir`` so that later calls and
+    ``DataFrame.checkpoint`` agree on it.
     """
-    root = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get(_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="eventlake-")
-        spark.conf.set(_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
