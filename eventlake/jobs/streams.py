@@ -32,10 +32,15 @@ from eventlake.streaming.sinks import (
 LANDING_FILES = 8
 
 
-def land(spark: SparkSession, tables: str, topic: str, run: str, files: int = LANDING_FILES) -> str:
-    """Replay a topic archive into a landing folder; returns the folder."""
+def land(spark: SparkSession, tables: str, topic: str, run: str, files: int = LANDING_FILES,
+         slices: int = 1) -> str:
+    """Replay a topic archive into a landing folder; returns the folder.
+
+    ``slices`` > 1 writes consecutive arrival intervals one after another, for
+    readers that must see records in arrival order across micro-batches.
+    """
     folder = f"{run}/landing/{topic}"
-    stage_topic_files(messages(spark, tables, topic), folder, files)
+    stage_topic_files(messages(spark, tables, topic), folder, files, slices)
     return folder
 
 

@@ -26,7 +26,8 @@ IDENTITY = ["userId", "sessionId", "itemInSession", "ts"]
 
 def _listen_stream(spark: SparkSession, tables: str, run: str, files: int = 8,
                    per_batch: int = 2) -> DataFrame:
-    source = read_topic_files(spark, land(spark, tables, LISTEN.topic, run, files),
+    # Arrival order across micro-batches matters for watermarks and first arrivals.
+    source = read_topic_files(spark, land(spark, tables, LISTEN.topic, run, files, slices=files),
                               maxFilesPerTrigger=str(per_batch))
     return to_bronze(source, LISTEN, keep=("partition", "offset", "timestamp"))
 

@@ -88,16 +88,36 @@ def read_topic_files(spark: SparkSession, path: str, **options: str) -> DataFram
     return reader.parquet(path)
 
 
-def stage_topic_files(records: DataFrame, folder: str, files: int = 8) -> None:
-    """Append records to a landing folder as ``files`` Parquet files, in arrival order.
+def stage_topic_files(records: DataFrame, folder: str, files: int = 8, slices: int = 1) -> None:
+    """Append records to a landing folder as Parquet files, in arrival order.
 
     Records are range-partitioned by (timestamp, partition, offset), so each file
-    holds one arrival interval; a file-stream reader then sees them like a topic
-    replayed in order. Appending again adds newer files without touching older ones.
+    holds one arrival interval. With ``slices`` > 1 the records are cut into that
+    many consecutive arrival intervals written one after another: the file stream
+    source takes new files in modification-time order, so a reader limited by
+    ``maxFilesPerTrigger`` then sees them exactly like a topic replayed in order.
+    Appending again adds newer files without touching older ones.
     """
-    (records.repartitionByRange(files, "timestamp", "partition", "offset")
-        .sortWithinPartitions("timestamp", "partition", "offset")
-        .write.mode("append").parquet(folder))
+    def write(part: DataFrame, n: int) -> None:
+        (part.repartitionByRange(n, "timestamp", "partition", "offset")
+            .sortWithinPartitions("timestamp", "partition", "offset")
+            .write.mode("append").parquet(folder))
+
+    if slices <= 1:
+        write(records, files)
+        return
+    micros = F.unix_micros("timestamp")
+    cuts = records.select(micros.alias("t")).approxQuantile(
+        "t", [i / slices for i in range(1, slices)], 0.0001)
+    bounds = [None, *sorted(set(cuts)), None]
+    per_slice = max(1, files // slices)
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = records
+        if lo is not None:
+            part = part.filter(micros >= F.lit(int(lo)))
+        if hi is not None:
+            part = part.filter(micros < F.lit(int(hi)))
+        write(part, per_slice)
 
 
 def arrival_minute(ts: str = "timestamp") -> F.Column:

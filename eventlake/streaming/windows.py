@@ -91,7 +91,10 @@ def dedup_first_arrival(identity: Sequence[str], path: str, schema,
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = on_time(batch, late_limit)
+        # Too-late rows are dropped; rows without an event time cannot be late.
+        rows = batch.filter(F.col("event_time").isNull()
+                            | (F.col("event_time")
+                               >= F.col("timestamp") - F.expr(f"INTERVAL {late_limit}")))
         w = Window.partitionBy(*identity).orderBy("timestamp", "partition", "offset")
         first = rows.filter(ident_ok).withColumn("_r", F.row_number().over(w)) \
             .filter("_r = 1").drop("_r")
