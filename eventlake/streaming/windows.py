@@ -123,3 +123,30 @@ def minute_counts(batch: DataFrame, preview_rows: int = 20,
         show(batch.limit(preview_rows))
     return batch.groupBy(floor_time("timestamp", 60).alias("batch_minute")) \
         .agg(F.count(F.lit(1)).alias("rows"))
+
+
+def inactivity_sessions_stream(page_views: DataFrame, gap_minutes: int = 30,
+                               late_limit: str = LATE_LIMIT) -> DataFrame:
+    """Streaming form of ``plans.sessions.inactivity_sessions`` with session windows.
+
+    Repeated rows are dropped within the watermark (the event time is part of the
+    row, so the dedup state expires with it), then events of a user merge into one
+    session while gaps stay within ``gap_minutes``. In append mode a session is
+    emitted once the watermark passes its end; number sessions per user with
+    ``number_sessions`` when reading the output.
+    """
+    rows = (page_views.filter(F.col("sessionId").isNotNull() & F.col("event_time").isNotNull()
+                              & F.col("userId").isNotNull())
+            .withWatermark("event_time", late_limit)
+            .dropDuplicates([c for c in page_views.columns])
+            .withColumn("userId", F.col("userId").cast("bigint")))
+    return rows.groupBy("userId", F.session_window("event_time", f"{gap_minutes} minutes")).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("events")).drop("session_window")
+
+
+def number_sessions(sessions: DataFrame) -> DataFrame:
+    """Add ``seq`` = 1, 2, ... per user in time order to emitted sessions."""
+    w = Window.partitionBy("userId").orderBy("session_start")
+    return sessions.withColumn("seq", F.row_number().over(w)) \
+        .select("userId", "seq", "session_start", "session_end", "events")
