@@ -4,10 +4,14 @@ the session's checkpoint folder every few rounds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from eventlake.session import new_run_dir
+
 CHECKPOINT_EVERY = 4
+# Largest vertex table broadcast to the edges in PageRank rounds.
+BROADCAST_VERTICES = 2_000_000
 
 
 def co_occurrence(memberships: DataFrame, group: str, item: str) -> DataFrame:
@@ -56,29 +60,48 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
 
     Out-links are followed in proportion to weight; a vertex without out-links
     spreads its rank uniformly; scores sum to 1. Iterates until the total absolute
-    change of a round is below ``tol``.
+    change of a round is below ``tol``. Each round's ranks are written as a small
+    Parquet table under a fresh folder of the session's checkpoint directory and
+    read back, so the plan never grows and a lost executor costs one round.
     """
+    spark = edges.sparkSession
+    folder = new_run_dir(spark, "pagerank")
     nodes = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))) \
-        .distinct().cache()
-    n = nodes.count()
+        .distinct()
     out_w = edges.groupBy(F.col("src").alias("v")).agg(F.sum("weight").alias("out_w"))
-    links = edges.join(out_w.withColumnRenamed("v", "src"), "src") \
-        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).cache()
-    ranks = nodes.join(out_w, "v", "left").select(
-        "v", F.lit(1.0 / n).alias("rank"), F.col("out_w").isNull().alias("dangling")).cache()
-    for rounds in range(1, max_rounds + 1):
-        dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-        contrib = links.join(ranks.select(F.col("v").alias("src"), "rank"), "src") \
+    links_path = f"{folder}/links"
+    edges.join(out_w.withColumnRenamed("v", "src"), "src") \
+        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")) \
+        .write.parquet(links_path)
+    links = spark.read.parquet(links_path)
+    start = nodes.join(out_w, "v", "left").select("v", F.col("out_w").isNull().alias("dangling"))
+    start_path = f"{folder}/round=0"
+    start.write.parquet(start_path)
+    ranks = spark.read.parquet(start_path)
+    n = ranks.count()
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
+    # The rank table has one row per vertex; it is broadcast to the edges only when
+    # the vertex count is known to be small enough, else the join shuffles.
+    small = n <= BROADCAST_VERTICES
+    for i in range(1, max_rounds + 1):
+        r = ranks.select(F.col("v").alias("src"), "rank")
+        contrib = links.join(F.broadcast(r) if small else r, "src") \
             .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
-        base = (1 - damping) / n + damping * dangling / n
-        nxt = ranks.join(contrib, "v", "left").select(
-            "v", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            "dangling", F.abs(F.lit(base) + damping * F.coalesce("c", F.lit(0.0))
-                              - F.col("rank")).alias("delta"))
-        nxt = nxt.checkpoint()
-        delta = nxt.agg(F.sum("delta")).first()[0]
-        ranks.unpersist()
-        ranks = nxt.drop("delta")
-        if delta < tol:
+        new_rank = F.lit((1 - damping) / n + damping * dangling / n) \
+            + damping * F.coalesce("c", F.lit(0.0))
+        path = f"{folder}/round={i}"
+        stats = Observation(f"pagerank_round_{i}")
+        # The write job also yields this round's change and the next dangling mass.
+        (ranks.join(F.broadcast(contrib) if small else contrib, "v", "left")
+            .select("v", new_rank.alias("rank"), "dangling",
+                    F.abs(new_rank - F.col("rank")).alias("delta"))
+            .observe(stats, F.sum("delta").alias("d"),
+                     F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("m"))
+            .drop("delta").write.parquet(path))
+        ranks = spark.read.parquet(path)
+        got = stats.get
+        dangling = got["m"] or 0.0
+        if got["d"] < tol:
             break
     return ranks.select("v", "rank")
