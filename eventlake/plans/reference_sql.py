@@ -20,8 +20,6 @@ PAYLOAD_TEXT_SQL = "SELECT decode(value) AS json_str FROM page_view_messages"
 
 TOPIC_SCAN_SQL = "SELECT key, topic, partition, \"offset\", timestamp FROM listen_messages"
 
-RAW_SCAN_SQL = "SELECT partition, \"offset\", key, value FROM auth_messages"
-
 TEXT_EXPORT_SQL = "SELECT decode(key) AS key, decode(value) AS value FROM listen_messages"
 
 BINARY_EXPORT_SQL = "SELECT key, value FROM auth_messages"
@@ -138,7 +136,6 @@ FROM a
 REFERENCE_SQL = {
     "payload_text": PAYLOAD_TEXT_SQL,
     "topic_scan_earliest": TOPIC_SCAN_SQL,
-    "raw_message_scan": RAW_SCAN_SQL,
     "listen_topic_export": TEXT_EXPORT_SQL,
     "binary_csv_export": BINARY_EXPORT_SQL,
     "partition_offset_ranges": PARTITION_RANGES_SQL,
