@@ -57,3 +57,47 @@ def decode(payload: bytes | None, fields):
     if obj is None:
         return tuple(None for _ in fields)
     return tuple(_typed(obj.get(name), kind) for name, kind in fields)
+
+
+JSON_SPACE = " \t\n\r"
+
+
+def single_object(text: str):
+    """The object if the text, outer JSON white space aside, is exactly one object."""
+    dec = json.JSONDecoder(parse_constant=_reject_constant,
+                           object_pairs_hook=lambda pairs: _Keep(pairs))
+    body = text.strip(JSON_SPACE)
+    try:
+        value, end = dec.raw_decode(body)
+    except ValueError:
+        return None
+    if end != len(body) or not isinstance(value, dict):
+        return None
+    return value
+
+
+def all_keys(text: str):
+    """Distinct top-level keys of an exactly-one-object payload, else None."""
+    dec = json.JSONDecoder(parse_constant=_reject_constant, object_pairs_hook=lambda p: p)
+    body = text.strip(JSON_SPACE)
+    try:
+        value, end = dec.raw_decode(body)
+    except ValueError:
+        return None
+    if end != len(body) or not isinstance(value, list):
+        return None
+    return {k for k, _ in value}
+
+
+def bad_reason(payload: bytes | None, fields):
+    if payload is None or len(payload) == 0:
+        return "empty"
+    obj = single_object(payload.decode("utf-8", errors="replace"))
+    if obj is None:
+        return "not_object"
+    for name, kind in fields:
+        if kind != "string" and obj.get(name) is not None and _typed(obj.get(name), kind) is None:
+            return "wrong_type"
+    if obj.get("ts") is None:
+        return "no_ts"
+    return None
