@@ -16,9 +16,11 @@ from eventlake.streaming.windows import (
     dedup_first_arrival,
     hourly_active_users,
     hourly_user_activity,
+    artist_plays_from_state,
+    final_windows,
     minute_counts,
-    read_changelog,
-    write_changelog,
+    user_activity_from_state,
+    write_windows,
 )
 
 IDENTITY = ["userId", "sessionId", "itemInSession", "ts"]
@@ -34,17 +36,20 @@ def _listen_stream(spark: SparkSession, tables: str, run: str, files: int = 8,
 
 def hourly_active_users_stream(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "active-users")
-    updates = hourly_user_activity(_listen_stream(spark, tables, run))
-    write_changelog(updates, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    windows = hourly_user_activity(_listen_stream(spark, tables, run))
+    write_windows(windows, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    per_user = final_windows(spark, f"{run}/out", f"{run}/checkpoint", windows.schema,
+                             user_activity_from_state)
     # A NULL user is one group of the stream; its count carries the guests' listens.
-    return hourly_active_users(read_changelog(spark, f"{run}/out", ["window_start", "userId"]))
+    return hourly_active_users(per_user)
 
 
 def artist_plays_sliding_stream(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "artist-windows")
-    updates = artist_plays_sliding(_listen_stream(spark, tables, run))
-    write_changelog(updates, f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return read_changelog(spark, f"{run}/out", ["window_start", "artist"])
+    windows = artist_plays_sliding(_listen_stream(spark, tables, run))
+    write_windows(windows, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return final_windows(spark, f"{run}/out", f"{run}/checkpoint", windows.schema,
+                         artist_plays_from_state)
 
 
 def streaming_dedup(spark: SparkSession, tables: str) -> DataFrame:

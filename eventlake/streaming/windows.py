@@ -1,11 +1,10 @@
 """Event-time windows, deduplication and batch monitoring on bronze streams.
 
-Windowed counts run with a watermark so their state is bounded and checkpointed.
-They write an *update changelog*: each micro-batch writes the windows it changed
-to ``<path>/batch_id=<id>`` (replays replace their own folder), and the current
-value of a window is its row from the newest batch (``read_changelog``). This
-gives the final counts after a bounded replay as well as on a live stream, where
-a window's row stops changing once the watermark passes it.
+Windowed counts run with a watermark in append mode: a window's row is written
+once the watermark passes its end, and its state is then dropped, so state stays
+bounded and checkpointed. Windows still open when a bounded replay ends are not
+lost: ``final_windows`` adds them from the query's state store (Spark's
+``statestore`` reader over the checkpoint) to the rows already appended.
 """
 
 from __future__ import annotations
@@ -29,20 +28,30 @@ def on_time(rows: DataFrame, limit: str = LATE_LIMIT) -> DataFrame:
                        & (F.col("event_time") >= F.col("timestamp") - F.expr(f"INTERVAL {limit}")))
 
 
-def write_changelog(updates: DataFrame, path: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
-    guard_checkpoint(updates.sparkSession, path, checkpoint, "")
-    return (updates.writeStream.outputMode("update").foreachBatch(batch_writer(path))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or DRAIN)).start())
+def write_windows(windows: DataFrame, path: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Append closed windows as Parquet (append mode, checkpointed state)."""
+    guard_checkpoint(windows.sparkSession, path, checkpoint, "_spark_metadata")
+    return (windows.writeStream.format("parquet").option("path", path)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(**(trigger or DRAIN)).start())
 
 
-def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key across the changelog's batches."""
-    if not list_names(spark, path):
-        return None
-    log = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return log.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
+def final_windows(spark: SparkSession, path: str, checkpoint: str, schema,
+                  from_state: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows appended so far plus the windows still held in the query's state.
+
+    ``from_state`` maps the state store's ``key``/``value`` structs to the output
+    columns. Appended windows have left the state, so nothing is counted twice.
+    """
+    emitted = spark.read.schema(schema).parquet(path)
+    state = spark.read.format("statestore").load(checkpoint)
+    return emitted.unionByName(from_state(state).select(*schema.fieldNames()))
+
+
+def _first_value(state: DataFrame) -> F.Column:
+    """The single aggregate held in each state row's value struct."""
+    return F.col("value." + state.schema["value"].dataType.fieldNames()[0])
 
 
 def hourly_user_activity(rows: DataFrame, late_limit: str = LATE_LIMIT) -> DataFrame:
@@ -50,6 +59,7 @@ def hourly_user_activity(rows: DataFrame, late_limit: str = LATE_LIMIT) -> DataF
 
     The state holds one counter per window and user, dropped once the watermark
     passes the window; ``hourly_active_users`` finishes the distinct count.
+    ``user_activity_from_state`` reads the windows still open.
     """
     timed = on_time(rows, late_limit).withWatermark("event_time", late_limit)
     return timed.groupBy(F.window("event_time", "1 hour").alias("w"), "userId") \
@@ -57,6 +67,21 @@ def hourly_user_activity(rows: DataFrame, late_limit: str = LATE_LIMIT) -> DataF
         .select(F.col("w.start").alias("window_start"), "userId", "n")
 
 
+def _key(state: DataFrame, i: int) -> F.Column:
+    """The i-th grouping key of each state row (the window is the first)."""
+    return F.col("key." + state.schema["key"].dataType.fieldNames()[i])
+
+
+def user_activity_from_state(state: DataFrame) -> DataFrame:
+    return state.select(_key(state, 0)["start"].alias("window_start"),
+                        _key(state, 1).alias("userId"), _first_value(state).alias("n"))
+
+
+def artist_plays_from_state(state: DataFrame) -> DataFrame:
+    return state.select(_key(state, 0)["start"].alias("window_start"),
+                        _key(state, 1).alias("artist"), _first_value(state).alias("plays"))
+
+
 def hourly_active_users(per_user: DataFrame) -> DataFrame:
     """Listens and distinct users per window from (window, user) counts."""
     return per_user.groupBy("window_start").agg(
