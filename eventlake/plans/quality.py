@@ -45,13 +45,13 @@ def with_payload_checks(records: DataFrame, feed: Feed) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_typed", "_raw", "_object")
 
 
-def quarantine(records: DataFrame, feed: Feed) -> DataFrame:
+def quarantine(records: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
     """Records whose payload is bad, with the reason; good records are left out."""
     # A generator over [reason] minus NULLs keeps bad rows only; unlike a filter it
     # is not pushed below the parse projection, so each payload is parsed once.
     return (with_payload_checks(records, feed)
             .select("partition", "offset", F.col("_text").alias("value"),
-                    F.explode(F.array_compact(F.array("reason"))).alias("reason")))
+                    F.explode(F.array_compact(F.array("reason"))).alias("reason"), *keep))
 
 
 def decode_error_summary(records_by_feed: list[tuple[Feed, DataFrame]]) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.feeds import Feed
 from eventlake.operators.decode import to_bronze
-from eventlake.streaming.sinks import ONE_MINUTE, write_bronze
+from eventlake.functions import utc_date
+from eventlake.plans.quality import quarantine
+from eventlake.streaming.sinks import ONE_MINUTE, guard_checkpoint, write_bronze
 
 
 def bronze_path(root: str, feed: Feed) -> str:
@@ -39,6 +41,36 @@ def ingest(
         query_name=f"bronze_{feed.topic}", salt_buckets=salt_buckets)
 
 
+def quarantine_path(root: str, feed: Feed) -> str:
+    """Quarantine folder of a feed, beside its bronze folder under the same root."""
+    return f"{root.rstrip('/')}/_quarantine/{feed.folder}"
+
+
+def ingest_quarantine(
+    records: DataFrame,
+    feed: Feed,
+    bronze_root: str,
+    checkpoint_root: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Stream a feed's bad payloads (with their reason) into its quarantine folder.
+
+    Runs next to ``ingest`` on the same topic with its own checkpoint; the bronze
+    table still holds every record (bad payloads as all-NULL rows), so bad rows
+    are counted in both places and never silently lost. Partitioned by the
+    arrival date of the record.
+    """
+    bad = quarantine(records.withColumn("arrival_date", utc_date("timestamp")), feed,
+                     keep=("arrival_date",))
+    path = quarantine_path(bronze_root, feed)
+    ckpt = f"{checkpoint_root.rstrip('/')}/_quarantine/{feed.topic}"
+    guard_checkpoint(records.sparkSession, path, ckpt, "_spark_metadata")
+    return (bad.writeStream.format("parquet").option("path", path)
+            .option("checkpointLocation", ckpt).partitionBy("arrival_date")
+            .outputMode("append").trigger(**(trigger or ONE_MINUTE))
+            .queryName(f"quarantine_{feed.topic}").start())
+
+
 def read_bronze(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """A bronze table with its declared schema (``date`` stays text).
 

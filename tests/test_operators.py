@@ -74,3 +74,21 @@ def test_login_burst_window(spark):
     df = spark.createDataFrame(rows, "sessionId int, userId int, success boolean, event_time timestamp")
     got = {r.sessionId: (r.failures, r.max_in_window) for r in login_burst_detection(df).collect()}
     assert got == {1: (5, 5), 3: (50, 11)}
+
+
+def test_incremental_dedup_equals_full_run(spark, data_root):
+    from eventlake.feeds import LISTEN
+    from eventlake.jobs.common import bronze
+    from eventlake.operators.maintenance import append_distinct
+    from eventlake.session import new_run_dir
+
+    rows = bronze(spark, f"{data_root}/odd", LISTEN, keep=("offset",))
+    first = rows.filter(F.col("offset") % 2 == 0).drop("offset")
+    second = rows.filter(F.col("offset") % 2 == 1).drop("offset")
+    path = f"{new_run_dir(spark, 't-dedup')}/listen_events"
+    append_distinct(spark, first, path, LISTEN.bronze_schema)
+    append_distinct(spark, second, path, LISTEN.bronze_schema)
+    table = append_distinct(spark, second, path, LISTEN.bronze_schema)  # a rerun adds nothing
+    full = rows.drop("offset").distinct()
+    assert table.count() == full.count()
+    assert table.exceptAll(full).count() == 0 and full.exceptAll(table).count() == 0
