@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventlake.feeds import AUTH, LISTEN, PAGE_VIEW, STATUS_CHANGE
-from eventlake.jobs import reports, tables as table_jobs
+from eventlake.jobs import quality, reports, tables as table_jobs
 from tests.compare import assert_same
 from tests.reference_decode import decode
 
@@ -214,3 +214,114 @@ def test_report_matches_reference(spark, data_root, con, name):
 def test_listen_dedup_matches_reference(spark, data_root, con):
     got = table_jobs.listen_dedup(spark, f"{data_root}/odd")
     assert_same(got, con.execute("SELECT * FROM listen_distinct").fetchdf())
+
+
+_ALL = """
+  SELECT 'status_change_events' AS topic, partition, timestamp, event_time, date, hour FROM status_change
+  UNION ALL SELECT 'page_view_events', partition, timestamp, event_time, date, hour FROM page_view
+  UNION ALL SELECT 'auth_events', partition, timestamp, event_time, date, hour FROM auth
+  UNION ALL SELECT 'listen_events', partition, timestamp, event_time, date, hour FROM listen"""
+
+_PROFILE = "firstName, lastName, gender, city, state, zip, level, registration"
+
+MORE_SQL = {
+    "feed_freshness": f"""
+        WITH a AS ({_ALL}),
+        l AS (SELECT topic, partition, max(timestamp) AS la FROM a GROUP BY ALL),
+        e AS (SELECT a.topic, a.partition, la, max(event_time) FILTER (WHERE event_time <= la) AS le
+              FROM a JOIN l USING (topic, partition) GROUP BY ALL)
+        SELECT topic, partition, la AS last_arrival, le AS last_event_time,
+               CAST(floor(date_diff('microsecond', le, la) / 1e6) AS BIGINT) AS lag_seconds FROM e""",
+    "arrival_lateness_hourly": f"""
+        SELECT topic, date, hour,
+               CASE WHEN d < 0 THEN 'early' WHEN d < 60 THEN 'under_1m' WHEN d < 3600 THEN 'under_1h'
+                    WHEN d < 86400 THEN 'under_1d' ELSE 'later' END AS bucket, count(*) AS rows
+        FROM (SELECT topic, date, hour, date_diff('microsecond', event_time, timestamp) / 1e6 AS d
+              FROM ({_ALL}) WHERE event_time IS NOT NULL) GROUP BY ALL""",
+    "user_level_history": """
+        WITH d AS (SELECT DISTINCT userId, event_time, level, page FROM status_change
+                   WHERE userId IS NOT NULL AND event_time IS NOT NULL AND level IS NOT NULL),
+        t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY userId, event_time
+                                    ORDER BY level DESC, page DESC NULLS LAST) AS r FROM d) WHERE r = 1),
+        k AS (SELECT * FROM (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY event_time) AS prev
+                             FROM t) WHERE prev IS NULL OR prev <> level)
+        SELECT CAST(userId AS INTEGER) AS userId, event_time AS valid_from, level, page,
+               lead(event_time) OVER (PARTITION BY userId ORDER BY event_time) AS valid_to,
+               lead(event_time) OVER (PARTITION BY userId ORDER BY event_time) IS NULL AS current
+        FROM k""",
+    "page_transition_counts": """
+        WITH d AS (SELECT DISTINCT * EXCLUDE (partition, "offset", timestamp) FROM page_view
+                   WHERE sessionId IS NOT NULL AND event_time IS NOT NULL AND page IS NOT NULL),
+        s AS (SELECT sessionId, page, lag(page) OVER (PARTITION BY sessionId
+                ORDER BY itemInSession NULLS FIRST, event_time, ts NULLS FIRST) AS prev FROM d)
+        SELECT prev AS from_page, page AS to_page, count(*) AS moves,
+               count(DISTINCT sessionId) AS sessions FROM s WHERE prev IS NOT NULL GROUP BY ALL""",
+    "inactivity_sessions": """
+        WITH d AS (SELECT DISTINCT * EXCLUDE (partition, "offset", timestamp) FROM page_view
+                   WHERE sessionId IS NOT NULL AND event_time IS NOT NULL AND userId IS NOT NULL),
+        g AS (SELECT CAST(userId AS BIGINT) AS userId, event_time,
+                     CASE WHEN lag(event_time) OVER w IS NULL
+                            OR date_diff('second', lag(event_time) OVER w, event_time) > 1800
+                          THEN 1 ELSE 0 END AS s
+              FROM d WINDOW w AS (PARTITION BY userId ORDER BY event_time)),
+        n AS (SELECT userId, event_time, sum(s) OVER (PARTITION BY userId ORDER BY event_time
+                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seq FROM g)
+        SELECT userId, CAST(seq AS INTEGER) AS seq, min(event_time) AS session_start,
+               max(event_time) AS session_end, count(*) AS events FROM n GROUP BY ALL""",
+    "login_burst_detection": """
+        WITH d AS (SELECT DISTINCT * EXCLUDE (partition, "offset", timestamp) FROM auth
+                   WHERE success = false AND sessionId IS NOT NULL AND event_time IS NOT NULL),
+        w AS (SELECT *, count(*) OVER (PARTITION BY sessionId ORDER BY epoch(event_time)
+                RANGE BETWEEN CURRENT ROW AND 600 FOLLOWING) AS c FROM d)
+        SELECT sessionId, max(userId) AS userId, min(event_time) AS first_failure,
+               max(event_time) AS last_failure, count(*) AS failures, max(c) AS max_in_window
+        FROM w GROUP BY sessionId HAVING max(c) >= 5""",
+    "activity_timeline": """
+        SELECT 'status_change_events' AS topic, event_time, date, hour, CAST(userId AS BIGINT) AS userId,
+               CAST(sessionId AS BIGINT) AS sessionId, level, itemInSession, page,
+               NULL::VARCHAR AS detail FROM status_change
+        UNION ALL SELECT 'page_view_events', event_time, date, hour, userId, sessionId, level,
+               itemInSession, page, NULL FROM page_view
+        UNION ALL SELECT 'auth_events', event_time, date, hour, userId, sessionId, level,
+               itemInSession, NULL, CASE WHEN success THEN 'success' WHEN NOT success THEN 'failure' END
+               FROM auth
+        UNION ALL SELECT 'listen_events', event_time, date, hour, userId, sessionId, level,
+               itemInSession, page, artist || ' - ' || song FROM listen""",
+    "event_time_range_guard": """
+        SELECT partition, "offset", ts, timestamp AS arrived, problem FROM (
+          SELECT *, CASE WHEN ts IS NULL THEN 'missing'
+                         WHEN ts < -62135596800000 OR ts > 253402300799999 THEN 'out_of_range'
+                         WHEN event_time < TIMESTAMP '2000-01-01' THEN 'too_early'
+                         WHEN event_time > timestamp + INTERVAL 1 HOUR THEN 'future' END AS problem
+          FROM listen) WHERE problem IS NOT NULL""",
+    "user_profile_upsert": f"""
+        WITH a AS (
+          SELECT 'status_change_events' AS topic, CAST(userId AS BIGINT) AS userId, event_time, ts,
+                 itemInSession, {_PROFILE} FROM status_change
+          UNION ALL SELECT 'page_view_events', userId, event_time, ts, itemInSession, {_PROFILE} FROM page_view
+          UNION ALL SELECT 'auth_events', userId, event_time, ts, itemInSession, {_PROFILE} FROM auth
+          UNION ALL SELECT 'listen_events', userId, event_time, ts, itemInSession, {_PROFILE} FROM listen),
+        r AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY event_time DESC,
+                     ts DESC NULLS LAST, topic DESC, itemInSession DESC NULLS LAST) AS k,
+                     min(event_time) OVER (PARTITION BY userId) AS first_seen,
+                     max(event_time) OVER (PARTITION BY userId) AS last_seen
+              FROM a WHERE userId IS NOT NULL AND event_time IS NOT NULL)
+        SELECT userId, {_PROFILE}, first_seen, last_seen FROM r WHERE k = 1""",
+}
+
+MORE_JOBS = {
+    "feed_freshness": reports.feed_freshness,
+    "arrival_lateness_hourly": reports.arrival_lateness_hourly,
+    "user_level_history": table_jobs.user_level_history,
+    "page_transition_counts": reports.page_transition_counts,
+    "inactivity_sessions": reports.inactivity_sessions,
+    "login_burst_detection": reports.login_burst_detection,
+    "activity_timeline": table_jobs.activity_timeline,
+    "event_time_range_guard": quality.event_time_range_guard,
+    "user_profile_upsert": table_jobs.user_profile_upsert,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_SQL))
+def test_more_reports_match_reference(spark, data_root, con, name):
+    assert_same(MORE_JOBS[name](spark, f"{data_root}/odd"), con.execute(MORE_SQL[name]).fetchdf())
