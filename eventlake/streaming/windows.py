@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions import floor_time
-from eventlake.streaming.sinks import DRAIN, batch_writer, guard_checkpoint
+from eventlake.operators.maintenance import date_folders
+from eventlake.streaming.sinks import DRAIN, guard_checkpoint
 from eventlake.streaming.storage import list_names
 
 LATE_LIMIT = "4 days"
@@ -104,14 +105,13 @@ def dedup_first_arrival(identity: Sequence[str], path: str, schema,
     Rows with any NULL identity part pass through. Within a batch the earliest
     record (timestamp, partition, offset) of an identity wins; identities already
     written by earlier batches are dropped. The identity includes ``ts``, so only
-    already-written rows of the batch's own event dates are compared - the state is
-    the output table itself, bounded by the watermark. Each batch is written to
-    ``batch_id=<id>`` and replaced on replay.
+    the output's folders for the batch's own event dates are read - the state is
+    the output table itself, bounded by the watermark. The table is partitioned
+    by date, hour and batch id; a replayed batch replaces its own partitions.
     """
     ident_ok = F.lit(True)
     for c in identity:
         ident_ok = ident_ok & F.col(c).isNotNull()
-    write = batch_writer(path, partition_by=("date", "hour"))
     out_cols = schema.fieldNames()
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -123,17 +123,16 @@ def dedup_first_arrival(identity: Sequence[str], path: str, schema,
         w = Window.partitionBy(*identity).orderBy("timestamp", "partition", "offset")
         first = rows.filter(ident_ok).withColumn("_r", F.row_number().over(w)) \
             .filter("_r = 1").drop("_r")
-        earlier = [n for n in list_names(spark, path)
-                   if n.startswith("batch_id=") and int(n.split("=")[1]) < batch_id]
-        if earlier:
-            seen = (spark.read.schema(schema).option("basePath", path)
-                    .parquet(*[f"{path}/{n}" for n in earlier]).select(*identity, "date"))
-            dates = first.select("date").distinct()
-            # Only the batch's own event dates can hold an equal identity.
-            seen = seen.join(dates, "date", "left_semi").drop("date")
+        dates = [r[0] for r in first.select("date").distinct().collect()]
+        folders = date_folders(spark, path, dates)
+        if folders:
+            seen = (spark.read.schema(schema).option("basePath", path).parquet(*folders)
+                    .filter(F.col("batch_id") < batch_id).select(*identity))
             first = first.join(seen, list(identity), "left_anti")
-        out = first.unionByName(rows.filter(~ident_ok))
-        write(out.select(*out_cols), batch_id)
+        out = first.unionByName(rows.filter(~ident_ok)).select(*out_cols) \
+            .withColumn("batch_id", F.lit(batch_id))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date", "hour", "batch_id").parquet(path))
     return run
 
 
