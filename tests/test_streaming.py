@@ -102,3 +102,38 @@ def test_start_positions_are_kept(spark):
     record_start_positions(spark, f"{run}/in", f"{run}/pos")  # a restart keeps them
     kept = after_start_positions(read_messages(spark, f"{run}/in"), spark, f"{run}/pos")
     assert [r.offset for r in kept.collect()] == [2]
+
+
+def test_all_feeds_rerun_adds_nothing_and_folder_is_configurable(spark):
+    from eventlake.feeds import FEEDS, PAGE_VIEW
+    from eventlake.streaming.pipelines import ingest_all
+
+    run = new_run_dir(spark, "t-all")
+    feeds = {f: f for f in FEEDS.values()}
+    feeds[PAGE_VIEW] = PAGE_VIEW.with_folder("page_view_event")
+    for topic_name, feed in FEEDS.items():
+        rows = topic(spark, [("1", listen(1772323200000 + i, i)) for i in range(3)])
+        stage_topic_files(rows.withColumn("topic", F.lit(topic_name)), f"{run}/in/{topic_name}", 1)
+
+    def once():
+        ingest_all({feeds[f]: read_topic_files(spark, f"{run}/in/{f.topic}")
+                    for f in FEEDS.values()}, f"{run}/b", f"{run}/c", DRAIN)
+        return {f.topic: read_bronze(spark, feeds[f], bronze_path(f"{run}/b", feeds[f])).count()
+                for f in FEEDS.values()}
+
+    assert once() == {t: 3 for t in FEEDS}
+    assert once() == {t: 3 for t in FEEDS}  # same checkpoints: nothing added
+    from eventlake.streaming.storage import list_names
+    assert "page_view_event" in list_names(spark, f"{run}/b")
+
+
+def test_each_hour_of_a_batch_is_one_file(spark):
+    run = new_run_dir(spark, "t-hours")
+    rows = [("1", listen(1772323200000 + i * 600_000, i)) for i in range(30)]  # five hours
+    stage_topic_files(topic(spark, rows), f"{run}/in", 4)
+    ingest(read_topic_files(spark, f"{run}/in"), LISTEN, f"{run}/b", f"{run}/c", DRAIN) \
+        .awaitTermination()
+    table = read_bronze(spark, LISTEN, bronze_path(f"{run}/b", LISTEN))
+    per_hour = table.groupBy("date", "hour").agg(
+        F.count_distinct(F.col("_metadata.file_path")).alias("files")).collect()
+    assert len(per_hour) == 5 and all(r.files == 1 for r in per_hour)
