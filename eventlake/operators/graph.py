@@ -14,17 +14,29 @@ CHECKPOINT_EVERY = 4
 BROADCAST_VERTICES = 2_000_000
 
 
-def co_occurrence(memberships: DataFrame, group: str, item: str) -> DataFrame:
+def co_occurrence(memberships: DataFrame, group: str, item: str,
+                  max_items: int = 1000) -> DataFrame:
     """Unordered pairs of different items sharing a group, with the groups counted.
 
-    ``item`` may be a struct; ``item_a`` is the smaller of the pair. Each group's
-    distinct items are joined with themselves on the group key, so the work is
-    spread by group; AQE splits a group that is much larger than the rest.
+    ``item`` may be a struct; ``item_a`` is the smaller of the pair. A group's
+    distinct items are split into ``ceil(items / max_items)`` chunks by a hash of
+    the item, and chunk pairs (i <= j) are joined on (group, i, j): every pair of
+    a group is made exactly once, in the block of its two chunks, and no join key
+    carries more than ``max_items``\ :sup:`2` pairs however large a group grows.
+    Groups under ``max_items`` items are a single block (a plain self-join).
     """
     m = memberships.select(group, item).distinct()
-    a = m.select(F.col(group), F.col(item).alias("item_a"))
-    b = m.select(F.col(group), F.col(item).alias("item_b"))
-    pairs = a.join(b, group).filter(F.col("item_a") < F.col("item_b"))
+    sizes = m.groupBy(group).agg(
+        F.ceil(F.count(F.lit(1)) / max_items).cast("int").alias("_c"))
+    m = m.join(sizes, group).withColumn("_k", F.pmod(F.xxhash64(item), F.col("_c")).cast("int"))
+    left = m.select(group, F.col(item).alias("a"), F.col("_k").alias("ci"),
+                    F.explode(F.sequence(F.col("_k"), F.col("_c") - 1)).alias("cj"))
+    right = m.select(group, F.col(item).alias("b"), F.col("_k").alias("cj"),
+                     F.explode(F.sequence(F.lit(0), F.col("_k"))).alias("ci"))
+    met = left.join(right, [group, "ci", "cj"])
+    # Across two chunks each pair meets once; inside a chunk both orders meet.
+    pairs = met.filter((F.col("ci") < F.col("cj")) | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"))
     return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("groups"))
 
 

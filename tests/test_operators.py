@@ -92,3 +92,22 @@ def test_incremental_dedup_equals_full_run(spark, data_root):
     full = rows.drop("offset").distinct()
     assert table.count() == full.count()
     assert table.exceptAll(full).count() == 0 and full.exceptAll(table).count() == 0
+
+
+def test_co_occurrence_blocks_equal_plain_pairs(spark):
+    from collections import Counter
+    from itertools import combinations
+
+    from eventlake.operators.graph import co_occurrence
+
+    rnd = random.Random(5)
+    rows = [(g, f"i{rnd.randint(0, 40)}") for g in range(6) for _ in range(rnd.randint(0, 60))]
+    rows += [(99, f"i{i}") for i in range(37)]  # one large group
+    df = spark.createDataFrame(rows, "g int, it string")
+    want = Counter()
+    for g in {g for g, _ in rows}:
+        for a, b in combinations(sorted({i for h, i in rows if h == g}), 2):
+            want[(a, b)] += 1
+    for limit in (4, 7, 1000):
+        got = {(r.item_a, r.item_b): r.groups for r in co_occurrence(df, "g", "it", limit).collect()}
+        assert got == dict(want), limit
