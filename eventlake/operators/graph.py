@@ -22,7 +22,7 @@ def co_occurrence(memberships: DataFrame, group: str, item: str,
     distinct items are split into ``ceil(items / max_items)`` chunks by a hash of
     the item, and chunk pairs (i <= j) are joined on (group, i, j): every pair of
     a group is made exactly once, in the block of its two chunks, and no join key
-    carries more than ``max_items``\ :sup:`2` pairs however large a group grows.
+    carries more than ``max_items`` squared pairs however large a group grows.
     Groups under ``max_items`` items are a single block (a plain self-join).
     """
     m = memberships.select(group, item).distinct()
