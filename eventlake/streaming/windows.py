@@ -123,8 +123,10 @@ def dedup_first_arrival(identity: Sequence[str], path: str, schema,
         w = Window.partitionBy(*identity).orderBy("timestamp", "partition", "offset")
         first = rows.filter(ident_ok).withColumn("_r", F.row_number().over(w)) \
             .filter("_r = 1").drop("_r")
-        dates = [r[0] for r in first.select("date").distinct().collect()]
-        folders = date_folders(spark, path, dates)
+        folders = []
+        if list_names(spark, path):
+            dates = [r[0] for r in first.select("date").distinct().collect()]
+            folders = date_folders(spark, path, dates)
         if folders:
             seen = (spark.read.schema(schema).option("basePath", path).parquet(*folders)
                     .filter(F.col("batch_id") < batch_id).select(*identity))
