@@ -111,3 +111,23 @@ def test_co_occurrence_blocks_equal_plain_pairs(spark):
     for limit in (4, 7, 1000):
         got = {(r.item_a, r.item_b): r.groups for r in co_occurrence(df, "g", "it", limit).collect()}
         assert got == dict(want), limit
+
+
+def test_level_history_merge_is_incremental_and_rerun_safe(spark, data_root):
+    from eventlake.feeds import STATUS_CHANGE
+    from eventlake.jobs.common import bronze
+    from eventlake.plans.users import user_level_history
+    from eventlake.session import new_run_dir
+    from eventlake.streaming.tables import merge_level_history
+
+    rows = bronze(spark, f"{data_root}/sf0.01", STATUS_CHANGE, keep=("offset",))
+    cut = rows.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    path = f"{new_run_dir(spark, 't-history')}/h"
+    merge_level_history(spark, rows.filter(F.col("offset") < cut).drop("offset"), path,
+                        user_level_history)
+    merge_level_history(spark, rows.filter(F.col("offset") >= cut).drop("offset"), path,
+                        user_level_history)
+    again = merge_level_history(spark, rows.drop("offset"), path, user_level_history)
+    full = user_level_history(rows.drop("offset"))
+    assert again.count() == full.count()
+    assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
