@@ -44,11 +44,17 @@ def land(spark: SparkSession, tables: str, topic: str, run: str, files: int = LA
     return folder
 
 
+def backlog_writers(spark: SparkSession) -> int:
+    """Writing tasks for draining an archive: the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ingest_feed(spark: SparkSession, tables: str, feed: Feed, run: str | None = None) -> DataFrame:
     """Drain one feed's topic into its bronze folder and read the table back."""
     run = run or new_run_dir(spark, f"ingest-{feed.name}")
     source = read_topic_files(spark, land(spark, tables, feed.topic, run))
-    ingest(source, feed, f"{run}/bronze", f"{run}/checkpoints", DRAIN).awaitTermination()
+    ingest(source, feed, f"{run}/bronze", f"{run}/checkpoints", DRAIN,
+           writers=backlog_writers(spark)).awaitTermination()
     return read_bronze(spark, feed, bronze_path(f"{run}/bronze", feed))
 
 
@@ -72,7 +78,8 @@ def ingest_everything(spark: SparkSession, tables: str, run: str) -> dict[Feed,
     """Run the four ingests concurrently; returns each feed's bronze folder."""
     sources = {feed: read_topic_files(spark, land(spark, tables, topic, run))
                for topic, feed in FEEDS.items()}
-    ingest_all(sources, f"{run}/bronze", f"{run}/checkpoints", DRAIN)
+    ingest_all(sources, f"{run}/bronze", f"{run}/checkpoints", DRAIN,
+               writers=backlog_writers(spark))
     return {feed: bronze_path(f"{run}/bronze", feed) for feed in FEEDS.values()}
 
 
@@ -168,6 +175,7 @@ def bronze_compaction(spark: SparkSession, tables: str,
     run = new_run_dir(spark, "compaction")
     source = read_topic_files(spark, land(spark, tables, LISTEN.topic, run, files=16),
                               maxFilesPerTrigger="4")
-    ingest(source, LISTEN, f"{run}/bronze", f"{run}/checkpoints", DRAIN).awaitTermination()
+    ingest(source, LISTEN, f"{run}/bronze", f"{run}/checkpoints", DRAIN,
+           writers=backlog_writers(spark)).awaitTermination()
     path = bronze_path(f"{run}/bronze", LISTEN)
     return compact_hours(spark, LISTEN, path, f"{run}/compacted/{LISTEN.folder}", target_bytes)

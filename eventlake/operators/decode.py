@@ -54,14 +54,18 @@ def to_bronze(records: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> Dat
     return with_event_time(decode(records, feed, keep))
 
 
-def cluster_by_hour(df: DataFrame, salt_buckets: int = 1) -> DataFrame:
+def cluster_by_hour(df: DataFrame, salt_buckets: int = 1, partitions: int | None = None) -> DataFrame:
     """Hash-cluster rows by (date, hour) so each hour is written by one task.
 
     With ``salt_buckets`` > 1 each hour is spread over that many tasks instead,
-    bounding the size of a task when one hour holds most of a batch; the salt is a
-    hash of the record's position, so a replayed batch lands the same way.
+    bounding a task when one hour holds most of a batch; the salt is a hash of the
+    row, so a replayed batch lands the same way. ``partitions`` fixes the number
+    of writing tasks: useful when replaying a backlog that spans many hours, where
+    adaptive coalescing would otherwise merge small hours into a few tasks that
+    write their folders one after another. Left unset, adaptive execution sizes
+    the shuffle (right for live batches of one or two hours).
     """
-    if salt_buckets <= 1:
-        return df.repartition("date", "hour")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
-    return df.repartition("date", "hour", salt)
+    keys = [F.col("date"), F.col("hour")]
+    if salt_buckets > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)))
+    return df.repartition(partitions, *keys) if partitions else df.repartition(*keys)

@@ -33,12 +33,17 @@ def ingest(
     checkpoint_root: str,
     trigger: dict | None = None,
     salt_buckets: int = 1,
+    writers: int | None = None,
 ) -> StreamingQuery:
-    """Start the bronze ingest of one feed from a stream of its topic records."""
+    """Start the bronze ingest of one feed from a stream of its topic records.
+
+    ``writers`` fixes the number of writing tasks per micro-batch (see
+    ``cluster_by_hour``); set it when draining a backlog of many hours.
+    """
     return write_bronze(
         to_bronze(records, feed), bronze_path(bronze_root, feed),
         checkpoint_path(checkpoint_root, feed), trigger or ONE_MINUTE,
-        query_name=f"bronze_{feed.topic}", salt_buckets=salt_buckets)
+        query_name=f"bronze_{feed.topic}", salt_buckets=salt_buckets, writers=writers)
 
 
 def quarantine_path(root: str, feed: Feed) -> str:
@@ -110,13 +115,14 @@ def ingest_all(
     checkpoint_root: str,
     trigger: dict | None = None,
     salt_buckets: int = 1,
+    writers: int | None = None,
 ) -> None:
     """Run one named ingest query per feed in the same session until all finish."""
     queries: list[StreamingQuery] = []
     try:
         for feed, records in sources.items():
             queries.append(ingest(records, feed, bronze_root, checkpoint_root, trigger,
-                                  salt_buckets))
+                                  salt_buckets, writers))
     except Exception:
         for q in queries:
             q.stop()

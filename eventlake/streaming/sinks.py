@@ -58,6 +58,7 @@ def write_bronze(
     trigger: dict | None = None,
     query_name: str | None = None,
     salt_buckets: int = 1,
+    writers: int | None = None,
 ) -> StreamingQuery:
     """Append bronze rows as Parquet under ``date=/hour=`` folders.
 
@@ -66,7 +67,7 @@ def write_bronze(
     sink's own log (``_spark_metadata``), which readers of ``path`` trust.
     """
     guard_checkpoint(df.sparkSession, path, checkpoint, "_spark_metadata")
-    writer = (cluster_by_hour(df, salt_buckets).writeStream.format("parquet")
+    writer = (cluster_by_hour(df, salt_buckets, writers).writeStream.format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint)
               .partitionBy("date", "hour").outputMode("append")
               .trigger(**(trigger or ONE_MINUTE)))
