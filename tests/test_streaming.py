@@ -137,3 +137,18 @@ def test_each_hour_of_a_batch_is_one_file(spark):
     per_hour = table.groupBy("date", "hour").agg(
         F.count_distinct(F.col("_metadata.file_path")).alias("files")).collect()
     assert len(per_hour) == 5 and all(r.files == 1 for r in per_hour)
+
+
+def test_inventory_of_a_written_table(spark):
+    from eventlake.plans.lake import inventory
+    from eventlake.sources import list_files
+
+    run = new_run_dir(spark, "t-inventory")
+    stage_topic_files(topic(spark, [("1", listen(1772323200000, 1))]), f"{run}/in", 1)
+    ingest(read_topic_files(spark, f"{run}/in"), LISTEN, f"{run}/b", f"{run}/c", DRAIN) \
+        .awaitTermination()
+    root = f"{run}/b/{LISTEN.folder}"
+    listing = list_files(spark, root)
+    got = {r.path.split("/")[-1]: r.entry_type
+           for r in inventory(listing, listing.first().path.split("/date=")[0]).collect()}
+    assert got == {"date=2026-03-01": "Directory"}
