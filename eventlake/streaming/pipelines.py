@@ -13,11 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.feeds import Feed
 from eventlake.operators.decode import to_bronze
+from pyspark.sql import functions as F
+
 from eventlake.functions import utc_date
 from eventlake.plans.quality import quarantine
 from eventlake.streaming.sinks import ONE_MINUTE, guard_checkpoint, write_bronze
 
 
+BATCH_METRICS = "bronze_batch"
+
+
 def bronze_path(root: str, feed: Feed) -> str:
     return f"{root.rstrip('/')}/{feed.folder}"
 
@@ -40,8 +45,16 @@ def ingest(
     ``writers`` fixes the number of writing tasks per micro-batch (see
     ``cluster_by_hour``); set it when draining a backlog of many hours.
     """
+    rows = to_bronze(records, feed, keep=("timestamp",))
+    # Gathered while the batch is written (no second read): rows, rows without an
+    # event time, and rows arriving more than a day after their event.
+    rows = rows.observe(
+        BATCH_METRICS, F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("event_time").isNull(), 1)).alias("untimed"),
+        F.count(F.when(F.col("timestamp") > F.col("event_time") + F.expr("INTERVAL 1 DAY"), 1))
+        .alias("late")).drop("timestamp")
     return write_bronze(
-        to_bronze(records, feed), bronze_path(bronze_root, feed),
+        rows, bronze_path(bronze_root, feed),
         checkpoint_path(checkpoint_root, feed), trigger or ONE_MINUTE,
         query_name=f"bronze_{feed.topic}", salt_buckets=salt_buckets, writers=writers)
 
@@ -76,6 +89,16 @@ def ingest_quarantine(
             .queryName(f"quarantine_{feed.topic}").start())
 
 
+def batch_metrics(query: StreamingQuery) -> list[dict]:
+    """Per micro-batch id, the rows, untimed and late counts the ingest observed."""
+    out = []
+    for p in query.recentProgress:
+        m = p.observedMetrics.get(BATCH_METRICS)
+        if m is not None:
+            out.append({"batch_id": p.batchId, **m.asDict()})
+    return out
+
+
 def read_bronze(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """A bronze table with its declared schema (``date`` stays text).
 

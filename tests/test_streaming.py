@@ -152,3 +152,17 @@ def test_inventory_of_a_written_table(spark):
     got = {r.path.split("/")[-1]: r.entry_type
            for r in inventory(listing, listing.first().path.split("/date=")[0]).collect()}
     assert got == {"date=2026-03-01": "Directory"}
+
+
+def test_ingest_observes_rows_per_batch(spark):
+    from eventlake.streaming.pipelines import batch_metrics
+
+    run = new_run_dir(spark, "t-metrics")
+    rows = [("1", listen(1772323200000 + i, i)) for i in range(7)] + [("1", "nope")]
+    stage_topic_files(topic(spark, rows), f"{run}/in", 4)
+    q = ingest(read_topic_files(spark, f"{run}/in", maxFilesPerTrigger="2"), LISTEN,
+               f"{run}/b", f"{run}/c", DRAIN)
+    q.awaitTermination()
+    m = batch_metrics(q)
+    assert sum(x["rows"] for x in m) == 8 and sum(x["untimed"] for x in m) == 1
+    assert len(m) >= 2
