@@ -14,6 +14,7 @@ from eventlake.functions.timeparts import (
     event_time_from_ms,
     floor_time,
     iso_weekday,
+    iso_weekday_of_date,
     utc_date,
     utc_hour,
     week_start,
@@ -21,6 +22,6 @@ from eventlake.functions.timeparts import (
 
 __all__ = [
     "JSON_OPTIONS", "decode_payload", "is_single_object", "payload_keys", "payload_text",
-    "raw_fields", "MAX_TS_MS", "MIN_TS_MS", "event_time_from_ms", "floor_time", "iso_weekday", "utc_date",
+    "raw_fields", "MAX_TS_MS", "MIN_TS_MS", "event_time_from_ms", "floor_time", "iso_weekday", "iso_weekday_of_date", "utc_date",
     "utc_hour", "week_start",
 ]

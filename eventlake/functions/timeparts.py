@@ -49,6 +49,12 @@ def iso_weekday(ts: Column | str) -> Column:
     return (F.pmod(_unix_day(_c(ts)) + 3, F.lit(7)) + 1).cast("int")
 
 
+def iso_weekday_of_date(date_text: Column | str) -> Column:
+    """Day of week (1 = Monday ... 7 = Sunday) of a 'yyyy-MM-dd' date label."""
+    day = F.unix_date(F.to_date(_c(date_text), "yyyy-MM-dd"))
+    return (F.pmod(day + 3, F.lit(7)) + 1).cast("int")
+
+
 def week_start(ts: Column | str) -> Column:
     """Monday (UTC) of the week holding a timestamp, as a date."""
     day = _unix_day(_c(ts))

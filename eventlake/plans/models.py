@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from eventlake.functions import iso_weekday
+from eventlake.functions import iso_weekday_of_date
 from eventlake.plans.activity import hourly_feed_volume
 from eventlake.plans.sessions import session_summary
 from eventlake.plans.users import CANCELLATION
@@ -127,7 +127,7 @@ def volume_anomalies(by_topic: dict[str, DataFrame], threshold: float = 3.0) ->
     flagged by their z-score.
     """
     vol = hourly_feed_volume(by_topic).filter(F.col("date").isNotNull())
-    vol = vol.withColumn("weekday", iso_weekday(F.to_timestamp("date")))
+    vol = vol.withColumn("weekday", iso_weekday_of_date("date"))
     w = Window.partitionBy("topic", "weekday", "hour")
     n = F.count(F.lit(1)).over(w)
     total = F.sum("rows").over(w)
