@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from eventlake.functions.timeparts import floor_time
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
@@ -118,8 +117,3 @@ def stage_topic_files(records: DataFrame, folder: str, files: int = 8, slices: i
         if hi is not None:
             part = part.filter(micros < F.lit(int(hi)))
         write(part, per_slice)
-
-
-def arrival_minute(ts: str = "timestamp") -> F.Column:
-    """Start of the UTC minute a record arrived in."""
-    return floor_time(F.col(ts), 60)
