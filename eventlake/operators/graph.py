@@ -1,6 +1,6 @@
 """Graph operators on DataFrames: co-occurrence pairs, connected components and
-PageRank. Iterations run as Spark jobs; lineage is cut with ``checkpoint()`` into
-the session's checkpoint folder every few rounds."""
+PageRank. Iterations run as Spark jobs; each round is written to a small table
+under the session's checkpoint folder, which cuts lineage."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from eventlake.session import new_run_dir
 
-CHECKPOINT_EVERY = 4
 # Largest vertex table broadcast to the edges in PageRank rounds.
 BROADCAST_VERTICES = 2_000_000
 
@@ -45,25 +44,35 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``src`` and ``dst``. Min-label propagation: each round a
     vertex takes the smallest label among itself and its neighbours, until no
-    label changes.
+    label changes. Each round is written once as a small Parquet table under the
+    session's checkpoint folder, with the number of changed labels observed in
+    the same job, so plans stay flat and a lost executor costs one round.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = vertices.select("v", F.col("v").alias("label"))
-    rounds = 0
-    while True:
-        offers = both.join(labels.withColumnRenamed("v", "src"), "src") \
+    spark = vertices.sparkSession
+    folder = new_run_dir(spark, "components")
+    edges.select("src", "dst").unionByName(edges.select(
+        F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct() \
+        .write.parquet(f"{folder}/edges")
+    both = spark.read.parquet(f"{folder}/edges")
+    vertices.select("v", F.col("v").alias("label")).write.parquet(f"{folder}/round=0")
+    labels = spark.read.parquet(f"{folder}/round=0")
+    # The label table has one row per vertex; broadcast only under a size bound.
+    small = labels.count() <= BROADCAST_VERTICES
+    for i in range(1, 10_000):
+        lab = labels.withColumnRenamed("v", "src")
+        offers = both.join(F.broadcast(lab) if small else lab, "src") \
             .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("offer"))
-        nxt = labels.join(offers, "v", "left").select(
-            "v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"))
-        rounds += 1
-        nxt = nxt.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else nxt.cache()
-        changed = nxt.filter("changed").limit(1).count()
-        labels.unpersist()
-        labels = nxt.drop("changed")
-        if changed == 0:
+        changed = Observation(f"components_round_{i}")
+        path = f"{folder}/round={i}"
+        (labels.join(F.broadcast(offers) if small else offers, "v", "left")
+            .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                    (F.col("offer") < F.col("label")).alias("changed"))
+            .observe(changed, F.count(F.when(F.col("changed"), 1)).alias("n"))
+            .drop("changed").write.parquet(path))
+        labels = spark.read.parquet(path)
+        if changed.get["n"] == 0:
             return labels
+    return labels
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
