@@ -59,18 +59,22 @@ def ingest_feed(spark: SparkSession, tables: str, feed: Feed, run: str | None =
 
 
 def status_change_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Status-change topic drained into its bronze table, read back."""
     return ingest_feed(spark, tables, STATUS_CHANGE)
 
 
 def page_view_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Page-view topic drained into its bronze table, read back."""
     return ingest_feed(spark, tables, PAGE_VIEW)
 
 
 def auth_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Sign-in topic drained into its bronze table, read back."""
     return ingest_feed(spark, tables, AUTH)
 
 
 def listen_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Listen topic drained into its bronze table, read back."""
     return ingest_feed(spark, tables, LISTEN)
 
 

@@ -35,6 +35,7 @@ def _listen_stream(spark: SparkSession, tables: str, run: str, files: int = 8,
 
 
 def hourly_active_users_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Streaming listens and distinct users per one-hour event-time window."""
     run = new_run_dir(spark, "active-users")
     windows = hourly_user_activity(_listen_stream(spark, tables, run))
     write_windows(windows, f"{run}/out", f"{run}/checkpoint").awaitTermination()
@@ -45,6 +46,7 @@ def hourly_active_users_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def artist_plays_sliding_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Streaming plays per artist in one-hour windows sliding every 15 minutes."""
     run = new_run_dir(spark, "artist-windows")
     windows = artist_plays_sliding(_listen_stream(spark, tables, run))
     write_windows(windows, f"{run}/out", f"{run}/checkpoint").awaitTermination()
