@@ -1,7 +1,7 @@
 """Feed definitions: one per topic of the music-streaming service.
 
 Each feed has a fixed, flat, fully nullable schema. Field names, order and integer
-widths are part of the bronze table contract: three feeds declare 32-bit ids, the
+widths are part of each bronze table's schema: three feeds declare 32-bit ids, the
 listen feed 64-bit ids, and an older draft of the listen feed uses floats.
 """
 
