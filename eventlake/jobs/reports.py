@@ -163,3 +163,9 @@ def churned_users(spark: SparkSession, tables: str) -> DataFrame:
 def weekly_retention_cohorts(spark: SparkSession, tables: str) -> DataFrame:
     """Users active in each week after the week of their first listen."""
     return users.weekly_retention_cohorts(_listens(spark, tables))
+
+
+def upgrade_funnel_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Sessions that viewed Upgrade per date and the share that submitted an upgrade."""
+    return activity.upgrade_funnel_daily(bronze(spark, tables, PAGE_VIEW),
+                                         bronze(spark, tables, STATUS_CHANGE))

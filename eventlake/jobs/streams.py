@@ -18,6 +18,7 @@ from eventlake.feeds import AUTH, FEEDS, LISTEN, PAGE_VIEW, STATUS_CHANGE, Feed
 from eventlake.jobs.common import messages
 from eventlake.operators.decode import to_bronze
 from eventlake.operators.maintenance import compact_hours
+from eventlake.plans.activity import bronze_completeness
 from eventlake.session import new_run_dir
 from eventlake.sources import read_topic_files, stage_topic_files
 from eventlake.streaming.pipelines import bronze_path, ingest, ingest_all, read_bronze
@@ -183,3 +184,13 @@ def bronze_compaction(spark: SparkSession, tables: str,
            writers=backlog_writers(spark)).awaitTermination()
     path = bronze_path(f"{run}/bronze", LISTEN)
     return compact_hours(spark, LISTEN, path, f"{run}/compacted/{LISTEN.folder}", target_bytes)
+
+
+def bronze_hour_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per feed and hour expected from the topics against the bronze tables
+    landed by a concurrent ingest of all four feeds."""
+    paths = ingest_everything(spark, tables, new_run_dir(spark, "completeness"))
+    landed = {feed.topic: read_bronze(spark, feed, path) for feed, path in paths.items()}
+    expected = {topic: to_bronze(messages(spark, tables, topic), feed)
+                for topic, feed in FEEDS.items()}
+    return bronze_completeness(expected, landed)

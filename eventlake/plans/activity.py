@@ -196,3 +196,48 @@ def new_registrations_daily(by_topic: dict[str, DataFrame]) -> DataFrame:
         F.struct(F.col("event_time").isNotNull(), "event_time", "registration")).alias("reg"))
     return latest.groupBy(utc_date(event_time_from_ms("reg")).alias("reg_date")) \
         .agg(F.count(F.lit(1)).alias("users"))
+
+
+def upgrade_funnel_daily(page_views: DataFrame, status_changes: DataFrame) -> DataFrame:
+    """Sessions that viewed the Upgrade page, and how many submitted an upgrade.
+
+    A session enters the funnel at its first 'Upgrade' page view (its date is the
+    date of that view) and converts when the status-change feed has a
+    'Submit Upgrade' for the same sessionId at or after that time.
+    """
+    views = (page_views.filter((F.col("page") == "Upgrade") & F.col("sessionId").isNotNull()
+                               & F.col("event_time").isNotNull())
+             .groupBy(F.col("sessionId").cast("bigint").alias("sessionId"))
+             .agg(F.min("event_time").alias("first_view")))
+    submits = (status_changes.filter((F.col("page") == "Submit Upgrade")
+                                     & F.col("sessionId").isNotNull()
+                                     & F.col("event_time").isNotNull())
+               .select(F.col("sessionId").cast("bigint").alias("sessionId"),
+                       F.col("event_time").alias("submitted")))
+    joined = views.join(submits, "sessionId", "left").groupBy("sessionId", "first_view").agg(
+        F.max((F.col("submitted") >= F.col("first_view")).cast("int")).alias("converted"))
+    per_day = joined.groupBy(utc_date("first_view").alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(F.coalesce("converted", F.lit(0))).cast("bigint").alias("converted"))
+    return per_day.withColumn("conversion_rate", F.col("converted") / F.col("sessions"))
+
+
+def bronze_completeness(expected: dict[str, DataFrame], landed: dict[str, DataFrame]) -> DataFrame:
+    """Rows each feed hour should hold (decoded from its records) against the rows
+    found in its bronze table; ``missing`` and ``extra`` are zero for a complete
+    table. Hours are matched with NULL equal to NULL (untimed rows)."""
+    def counts(by_topic: dict[str, DataFrame], name: str) -> DataFrame:
+        return tagged(by_topic, ["date", "hour"]).groupBy("topic", "date", "hour") \
+            .agg(F.count(F.lit(1)).alias(name))
+    e, g = counts(expected, "expected"), counts(landed, "landed")
+    same = (e["topic"] == g["topic"]) & e["date"].eqNullSafe(g["date"]) \
+        & e["hour"].eqNullSafe(g["hour"])
+    j = e.join(g, same, "full_outer")
+    exp, got = F.coalesce("expected", F.lit(0)), F.coalesce("landed", F.lit(0))
+    return j.select(
+        F.coalesce(e["topic"], g["topic"]).alias("topic"),
+        F.coalesce(e["date"], g["date"]).alias("date"),
+        F.coalesce(e["hour"], g["hour"]).alias("hour"),
+        exp.alias("expected"), got.alias("landed"),
+        F.greatest(exp - got, F.lit(0)).alias("missing"),
+        F.greatest(got - exp, F.lit(0)).alias("extra"))

@@ -309,7 +309,22 @@ MORE_SQL = {
         SELECT userId, {_PROFILE}, first_seen, last_seen FROM r WHERE k = 1""",
 }
 
+MORE_SQL["upgrade_funnel_daily"] = """
+    WITH v AS (SELECT CAST(sessionId AS BIGINT) AS sessionId, min(event_time) AS first_view
+               FROM page_view WHERE page = 'Upgrade' AND sessionId IS NOT NULL
+               AND event_time IS NOT NULL GROUP BY 1),
+    s AS (SELECT CAST(sessionId AS BIGINT) AS sessionId, event_time FROM status_change
+          WHERE page = 'Submit Upgrade' AND sessionId IS NOT NULL AND event_time IS NOT NULL),
+    c AS (SELECT v.sessionId, first_view,
+                 coalesce(bool_or(s.event_time >= first_view), false) AS converted
+          FROM v LEFT JOIN s ON v.sessionId = s.sessionId GROUP BY ALL)
+    SELECT strftime(first_view, '%Y-%m-%d') AS date, count(*) AS sessions,
+           count(*) FILTER (WHERE converted) AS converted,
+           count(*) FILTER (WHERE converted) / count(*) AS conversion_rate
+    FROM c GROUP BY ALL"""
+
 MORE_JOBS = {
+    "upgrade_funnel_daily": reports.upgrade_funnel_daily,
     "feed_freshness": reports.feed_freshness,
     "arrival_lateness_hourly": reports.arrival_lateness_hourly,
     "user_level_history": table_jobs.user_level_history,

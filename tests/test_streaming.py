@@ -166,3 +166,15 @@ def test_ingest_observes_rows_per_batch(spark):
     m = batch_metrics(q)
     assert sum(x["rows"] for x in m) == 8 and sum(x["untimed"] for x in m) == 1
     assert len(m) >= 2
+
+
+def test_bronze_hour_completeness(spark, small_tables):
+    from eventlake.feeds import MESSAGE_TABLES
+    from eventlake.jobs.streams import bronze_hour_completeness
+
+    out = bronze_hour_completeness(spark, small_tables)
+    totals = out.groupBy("topic").agg(F.sum("expected").alias("e"), F.sum("missing").alias("m"),
+                                      F.sum("extra").alias("x")).collect()
+    for r in totals:
+        n = spark.read.parquet(f"{small_tables}/{MESSAGE_TABLES[r.topic]}.parquet").count()
+        assert (r.e, r.m, r.x) == (n, 0, 0), r
