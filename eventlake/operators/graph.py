@@ -54,8 +54,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct() \
         .write.parquet(f"{folder}/edges")
     both = spark.read.parquet(f"{folder}/edges")
-    vertices.select("v", F.col("v").alias("label")).write.parquet(f"{folder}/round=0")
-    labels = spark.read.parquet(f"{folder}/round=0")
+    start = vertices.select("v", F.col("v").alias("label"))
+    schema = start.schema
+    start.write.parquet(f"{folder}/round=0")
+    labels = spark.read.schema(schema).parquet(f"{folder}/round=0")
     # The label table has one row per vertex; broadcast only under a size bound.
     small = labels.count() <= BROADCAST_VERTICES
     for i in range(1, 10_000):
@@ -69,7 +71,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                     (F.col("offer") < F.col("label")).alias("changed"))
             .observe(changed, F.count(F.when(F.col("changed"), 1)).alias("n"))
             .drop("changed").write.parquet(path))
-        labels = spark.read.parquet(path)
+        labels = spark.read.schema(schema).parquet(path)
         if changed.get["n"] == 0:
             return labels
     return labels
@@ -98,9 +100,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     start = nodes.join(out_w, "v", "left").select("v", F.col("out_w").isNull().alias("dangling"))
     start_path = f"{folder}/round=0"
     start.write.parquet(start_path)
-    ranks = spark.read.parquet(start_path)
+    ranks = spark.read.schema(start.schema).parquet(start_path)
     n = ranks.count()
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    round_schema = ranks.select("v", "rank", "dangling").schema
     dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     # The rank table has one row per vertex; it is broadcast to the edges only when
     # the vertex count is known to be small enough, else the join shuffles.
@@ -115,12 +118,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         stats = Observation(f"pagerank_round_{i}")
         # The write job also yields this round's change and the next dangling mass.
         (ranks.join(F.broadcast(contrib) if small else contrib, "v", "left")
-            .select("v", new_rank.alias("rank"), "dangling",
+            .select("v", new_rank.cast("double").alias("rank"), "dangling",
                     F.abs(new_rank - F.col("rank")).alias("delta"))
             .observe(stats, F.sum("delta").alias("d"),
                      F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("m"))
             .drop("delta").write.parquet(path))
-        ranks = spark.read.parquet(path)
+        ranks = spark.read.schema(round_schema).parquet(path)
         got = stats.get
         dangling = got["m"] or 0.0
         if got["d"] < tol:
