@@ -98,8 +98,10 @@ def stage_topic_files(records: DataFrame, folder: str, files: int = 8, slices: i
     Appending again adds newer files without touching older ones.
     """
     def write(part: DataFrame, n: int) -> None:
-        (part.repartitionByRange(n, "timestamp", "partition", "offset")
-            .sortWithinPartitions("timestamp", "partition", "offset")
+        # One file needs no range sampling: gather it into one partition and sort.
+        spread = part.repartition(1) if n == 1 else \
+            part.repartitionByRange(n, "timestamp", "partition", "offset")
+        (spread.sortWithinPartitions("timestamp", "partition", "offset")
             .write.mode("append").parquet(folder))
 
     if slices <= 1:
