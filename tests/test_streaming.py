@@ -178,3 +178,14 @@ def test_bronze_hour_completeness(spark, small_tables):
     for r in totals:
         n = spark.read.parquet(f"{small_tables}/{MESSAGE_TABLES[r.topic]}.parquet").count()
         assert (r.e, r.m, r.x) == (n, 0, 0), r
+
+
+def test_kafka_reader_shape_or_missing_connector(spark):
+    from eventlake.sources import ENVELOPE, read_topic
+
+    try:
+        df = read_topic(spark, "broker:9092", "listen_events", maxOffsetsPerTrigger="1000")
+    except Exception as e:  # the connector package is not on the classpath
+        assert "kafka" in str(e).lower()
+        return
+    assert df.isStreaming and df.columns == ENVELOPE.fieldNames()
