@@ -1,5 +1,6 @@
 """Approximate percentile and sketch reports against exact values and their bounds."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -76,3 +77,22 @@ def test_sketch_estimates_within_bounds(spark, tables):
         F.count_distinct("artist", "song").alias("n")).collect()}
     for r in reports.approx_distinct_songs(spark, tables).collect():
         assert abs(r.songs_estimate - songs[r.date]) <= 0.06 * songs[r.date]
+
+
+def test_session_length_percentiles(spark, tables):
+    from eventlake.plans.sessions import session_summary
+
+    s = session_summary(bronze(spark, tables, PAGE_VIEW), bronze(spark, tables, LISTEN),
+                        with_paid=True).filter(F.col("userId").isNotNull()).collect()
+    groups = defaultdict(list)
+    for r in s:
+        date = r.start_time.astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
+        level = "paid" if r.has_paid == 1 else "free"
+        groups[(date, level)].append((r.end_time - r.start_time).total_seconds())
+    got = reports.session_length_percentiles(spark, tables).collect()
+    assert {(r.date, r.level) for r in got} == set(groups)
+    for r in got:
+        vals = groups[(r.date, r.level)]
+        assert r.sessions == len(vals)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert rank_ok(vals, v, q, 0.01 * len(vals)), (r, q)
