@@ -4,8 +4,9 @@ under the session's checkpoint folder, which cuts lineage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from eventlake.session import new_run_dir
 
@@ -45,8 +46,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``src`` and ``dst``. Min-label propagation: each round a
     vertex takes the smallest label among itself and its neighbours, until no
     label changes. Each round is written once as a small Parquet table under the
-    session's checkpoint folder, with the number of changed labels observed in
-    the same job, so plans stay flat and a lost executor costs one round.
+    session's checkpoint folder and read back, so plans stay flat and a lost
+    executor costs one round.
     """
     spark = vertices.sparkSession
     folder = new_run_dir(spark, "components")
@@ -56,6 +57,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     both = spark.read.parquet(f"{folder}/edges")
     start = vertices.select("v", F.col("v").alias("label"))
     schema = start.schema
+    with_changed = StructType(schema.fields + [StructField("changed", BooleanType())])
     start.write.parquet(f"{folder}/round=0")
     labels = spark.read.schema(schema).parquet(f"{folder}/round=0")
     # The label table has one row per vertex; broadcast only under a size bound.
@@ -64,15 +66,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         lab = labels.withColumnRenamed("v", "src")
         offers = both.join(F.broadcast(lab) if small else lab, "src") \
             .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("offer"))
-        changed = Observation(f"components_round_{i}")
         path = f"{folder}/round={i}"
         (labels.join(F.broadcast(offers) if small else offers, "v", "left")
             .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.col("offer") < F.col("label")).alias("changed"))
-            .observe(changed, F.count(F.when(F.col("changed"), 1)).alias("n"))
-            .drop("changed").write.parquet(path))
-        labels = spark.read.schema(schema).parquet(path)
-        if changed.get["n"] == 0:
+                    F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"))
+            .write.parquet(path))
+        written = spark.read.schema(with_changed).parquet(path)
+        labels = written.drop("changed")
+        if written.filter("changed").limit(1).count() == 0:
             return labels
     return labels
 
@@ -104,6 +105,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     n = ranks.count()
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
     round_schema = ranks.select("v", "rank", "dangling").schema
+    with_delta = StructType(round_schema.fields + [StructField("delta", DoubleType())])
     dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     # The rank table has one row per vertex; it is broadcast to the edges only when
     # the vertex count is known to be small enough, else the join shuffles.
@@ -115,16 +117,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         new_rank = F.lit((1 - damping) / n + damping * dangling / n) \
             + damping * F.coalesce("c", F.lit(0.0))
         path = f"{folder}/round={i}"
-        stats = Observation(f"pagerank_round_{i}")
-        # The write job also yields this round's change and the next dangling mass.
         (ranks.join(F.broadcast(contrib) if small else contrib, "v", "left")
             .select("v", new_rank.cast("double").alias("rank"), "dangling",
                     F.abs(new_rank - F.col("rank")).alias("delta"))
-            .observe(stats, F.sum("delta").alias("d"),
-                     F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("m"))
-            .drop("delta").write.parquet(path))
-        ranks = spark.read.schema(round_schema).parquet(path)
-        got = stats.get
+            .write.parquet(path))
+        written = spark.read.schema(with_delta).parquet(path)
+        # One pass over the small round table: its change and the next dangling mass.
+        got = written.agg(F.sum("delta").alias("d"),
+                          F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("m")).first()
+        ranks = written.drop("delta")
         dangling = got["m"] or 0.0
         if got["d"] < tol:
             break
