@@ -6,12 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from eventlake.session import new_run_dir
-
-# Largest vertex table broadcast to the edges in PageRank rounds.
-BROADCAST_VERTICES = 2_000_000
+from eventlake.session import new_run_dir, staged
 
 
 def co_occurrence(memberships: DataFrame, group: str, item: str,
@@ -43,39 +40,32 @@ def co_occurrence(memberships: DataFrame, group: str, item: str,
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex (column ``v``) with the smallest vertex of its component.
 
-    ``edges`` has columns ``src`` and ``dst``. Min-label propagation: each round a
-    vertex takes the smallest label among itself and its neighbours, until no
-    label changes. Each round is written once as a small Parquet table under the
-    session's checkpoint folder and read back, so plans stay flat and a lost
-    executor costs one round.
+    ``edges`` has columns ``src`` and ``dst``. Each round points every vertex at its
+    smallest neighbour, follows these pointers to their ends by doubling, and contracts
+    the edges to those ends. At least half of the vertices that still have edges vanish
+    in a round, so long chains take few rounds. Rounds are written to the session's
+    shared folder.
     """
-    spark = vertices.sparkSession
-    folder = new_run_dir(spark, "components")
-    edges.select("src", "dst").unionByName(edges.select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct() \
-        .write.parquet(f"{folder}/edges")
-    both = spark.read.parquet(f"{folder}/edges")
-    start = vertices.select("v", F.col("v").alias("label"))
-    schema = start.schema
-    with_changed = StructType(schema.fields + [StructField("changed", BooleanType())])
-    start.write.parquet(f"{folder}/round=0")
-    labels = spark.read.schema(schema).parquet(f"{folder}/round=0")
-    # The label table has one row per vertex; broadcast only under a size bound.
-    small = labels.count() <= BROADCAST_VERTICES
-    for i in range(1, 10_000):
-        lab = labels.withColumnRenamed("v", "src")
-        offers = both.join(F.broadcast(lab) if small else lab, "src") \
-            .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("offer"))
-        path = f"{folder}/round={i}"
-        (labels.join(F.broadcast(offers) if small else offers, "v", "left")
-            .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"))
-            .write.parquet(path))
-        written = spark.read.schema(with_changed).parquet(path)
-        labels = written.drop("changed")
-        if written.filter("changed").limit(1).count() == 0:
+    step = edges.where("src <> dst").select("src", "dst")
+    labels = staged(vertices.select("v", F.col("v").alias("label")), "labels")
+    while True:
+        step = staged(step.union(step.select("dst", "src")).distinct(), "edges")
+        if step.isEmpty():
             return labels
-    return labels
+        ends = staged(step.groupBy(F.col("src").alias("v")).agg(F.min("dst").alias("end"))
+                      .select("v", F.least("v", "end").alias("end")), "ends")
+        while True:
+            further = ends.select(F.col("v").alias("end"), F.col("end").alias("next"))
+            jumped = staged(ends.join(further, "end").select(
+                "v", F.col("next").alias("end"), (F.col("next") < F.col("end")).alias("moved")), "ends")
+            ends = jumped.drop("moved")
+            if jumped.where("moved").isEmpty():
+                break
+        labels = staged(labels.join(ends.withColumnRenamed("v", "label"), "label", "left").select(
+            "v", F.coalesce("end", "label").alias("label")), "labels")
+        step = step.join(ends.select(F.col("v").alias("src"), F.col("end").alias("a")), "src") \
+            .join(ends.select(F.col("v").alias("dst"), F.col("end").alias("b")), "dst") \
+            .where("a <> b").select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -107,17 +97,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     round_schema = ranks.select("v", "rank", "dangling").schema
     with_delta = StructType(round_schema.fields + [StructField("delta", DoubleType())])
     dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    # The rank table has one row per vertex; it is broadcast to the edges only when
-    # the vertex count is known to be small enough, else the join shuffles.
-    small = n <= BROADCAST_VERTICES
     for i in range(1, max_rounds + 1):
         r = ranks.select(F.col("v").alias("src"), "rank")
-        contrib = links.join(F.broadcast(r) if small else r, "src") \
+        contrib = links.join(r, "src") \
             .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
         new_rank = F.lit((1 - damping) / n + damping * dangling / n) \
             + damping * F.coalesce("c", F.lit(0.0))
         path = f"{folder}/round={i}"
-        (ranks.join(F.broadcast(contrib) if small else contrib, "v", "left")
+        (ranks.join(contrib, "v", "left")
             .select("v", new_rank.cast("double").alias("rank"), "dangling",
                     F.abs(new_rank - F.col("rank")).alias("delta"))
             .write.parquet(path))
@@ -128,5 +115,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         ranks = written.drop("delta")
         dangling = got["m"] or 0.0
         if got["d"] < tol:
-            break
-    return ranks.select("v", "rank")
+            return ranks.select("v", "rank")
+    raise RuntimeError(f"ranks still change by {got['d']:.3g} after {max_rounds} rounds")
