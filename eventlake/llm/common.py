@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.session import new_run_dir
-
 # Words are runs of anything but the six ASCII white-space characters.
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -23,14 +21,3 @@ def words_of(text: Column) -> Column:
 def own_prefix(df: DataFrame) -> str:
     """A prefix for helper columns that no column of ``df`` can clash with."""
     return "_" * (1 + max(map(len, df.columns), default=0))
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df`` written once to the shared working folder and read back.
-
-    This cuts the lineage: a lost executor costs the running step only, and rows
-    that depend on task order or on a costly computation are never made twice.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import packing, quality, rules, tokens, warc
+from eventlake.llm import leaks, lines, neardup, packing, quality, rules, tokens, warc
 from eventlake.llm.common import table
 
 
@@ -45,6 +45,22 @@ def token_counts(spark: SparkSession, tables: str, tokenizer: str | None = None,
         "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items and how much of each."""
+    return leaks.find_leaks(table(spark, tables, "documents"), table(spark, tables, "benchmark")) \
+        .select("doc_id", "item_id", "containment")
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return neardup.near_duplicates(table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier document or place has."""
+    return lines.without_repeats(table(spark, tables, "documents").select("doc_id", "text"))
+
+
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where every document lies in training sequences of up to 4,096 words."""
     return packing.pack(table(spark, tables, "documents"))

@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import own_prefix, staged
-from eventlake.session import new_run_dir
+from eventlake.llm.common import own_prefix
+from eventlake.session import new_run_dir, staged
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 20
