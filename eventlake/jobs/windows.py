@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.feeds import LISTEN
+from eventlake.jobs.common import bronze
 from eventlake.jobs.streams import land
 from eventlake.operators.decode import decode, to_bronze
 from eventlake.session import new_run_dir
 from eventlake.sources import read_topic_files
 from eventlake.streaming.sinks import DRAIN, batch_writer
 from eventlake.streaming.windows import (
+    ahead,
     artist_plays_sliding,
+    count_artist_hours,
+    count_user_hours,
     dedup_first_arrival,
     hourly_active_users,
     hourly_user_activity,
@@ -34,6 +38,11 @@ def _listen_stream(spark: SparkSession, tables: str, run: str, files: int = 8,
     return to_bronze(source, LISTEN, keep=("partition", "offset", "timestamp"))
 
 
+def _ahead(spark: SparkSession, tables: str) -> DataFrame:
+    """Listens dated well after their arrival, which the streams leave out."""
+    return ahead(bronze(spark, tables, LISTEN, keep=("timestamp",)))
+
+
 def hourly_active_users_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Streaming listens and distinct users per one-hour event-time window."""
     run = new_run_dir(spark, "active-users")
@@ -42,7 +51,7 @@ def hourly_active_users_stream(spark: SparkSession, tables: str) -> DataFrame:
     per_user = final_windows(spark, f"{run}/out", f"{run}/checkpoint", windows.schema,
                              user_activity_from_state)
     # A NULL user is one group of the stream; its count carries the guests' listens.
-    return hourly_active_users(per_user)
+    return hourly_active_users(per_user.unionByName(count_user_hours(_ahead(spark, tables))))
 
 
 def artist_plays_sliding_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,8 +59,10 @@ def artist_plays_sliding_stream(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "artist-windows")
     windows = artist_plays_sliding(_listen_stream(spark, tables, run))
     write_windows(windows, f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return final_windows(spark, f"{run}/out", f"{run}/checkpoint", windows.schema,
-                         artist_plays_from_state)
+    plays = final_windows(spark, f"{run}/out", f"{run}/checkpoint", windows.schema,
+                          artist_plays_from_state)
+    return plays.unionByName(count_artist_hours(_ahead(spark, tables))) \
+        .groupBy("window_start", "artist").agg(F.sum("plays").alias("plays"))
 
 
 def streaming_dedup(spark: SparkSession, tables: str) -> DataFrame:

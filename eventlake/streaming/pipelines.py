@@ -82,7 +82,7 @@ def ingest_quarantine(
                      keep=("arrival_date",))
     path = quarantine_path(bronze_root, feed)
     ckpt = f"{checkpoint_root.rstrip('/')}/_quarantine/{feed.topic}"
-    guard_checkpoint(records.sparkSession, path, ckpt, "_spark_metadata")
+    guard_checkpoint(records.sparkSession, path, ckpt)
     return (bad.writeStream.format("parquet").option("path", path)
             .option("checkpointLocation", ckpt).partitionBy("arrival_date")
             .outputMode("append").trigger(**(trigger or ONE_MINUTE))

@@ -34,21 +34,21 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": ""}
 
 
 class CheckpointMismatch(RuntimeError):
-    """A sink already holds committed data but the checkpoint has no commits."""
+    """A sink already holds data but the checkpoint is new."""
 
 
-def guard_checkpoint(spark: SparkSession, sink: str, checkpoint: str, sink_log: str) -> None:
-    """Refuse to start when ``sink`` has committed output and ``checkpoint`` is new.
+def guard_checkpoint(spark: SparkSession, sink: str, checkpoint: str) -> None:
+    """Refuse to start when ``sink`` holds anything and ``checkpoint`` has planned no batch.
 
     Batch ids would restart at 0 and the file sink would skip ids it has already
-    logged, silently dropping data; a per-batch writer would overwrite old batches.
+    logged, silently dropping data; a per-batch writer would overwrite old batches; and
+    the file sink's log would hide rows that a batch job wrote. A checkpoint that planned
+    a batch but did not commit it is the right one after a crash: Spark runs the batch again.
     """
-    committed = list_names(spark, f"{sink}/{sink_log}") if sink_log else \
-        [n for n in list_names(spark, sink) if n.startswith("batch_id=")]
-    if committed and not list_names(spark, f"{checkpoint}/commits"):
+    if list_names(spark, sink) and not list_names(spark, f"{checkpoint}/offsets"):
         raise CheckpointMismatch(
-            f"{sink} already holds committed output but checkpoint {checkpoint} has no "
-            "commits; restore the original checkpoint or write to a new folder")
+            f"{sink} already holds data but checkpoint {checkpoint} has planned no batch; "
+            "restore the original checkpoint or write to a new folder")
 
 
 def write_bronze(
@@ -66,7 +66,7 @@ def write_bronze(
     rows simply add files to the hour they belong to. Exactly-once through the file
     sink's own log (``_spark_metadata``), which readers of ``path`` trust.
     """
-    guard_checkpoint(df.sparkSession, path, checkpoint, "_spark_metadata")
+    guard_checkpoint(df.sparkSession, path, checkpoint)
     writer = (cluster_by_hour(df, salt_buckets, writers).writeStream.format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint)
               .partitionBy("date", "hour").outputMode("append")
@@ -98,7 +98,7 @@ def write_batches(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Stream into one unpartitioned Parquet folder per micro-batch id."""
-    guard_checkpoint(df.sparkSession, path, checkpoint, "")
+    guard_checkpoint(df.sparkSession, path, checkpoint)
     writer = (df.writeStream.foreachBatch(batch_writer(path))
               .option("checkpointLocation", checkpoint).trigger(**(trigger or ONE_MINUTE)))
     if query_name:
@@ -137,7 +137,7 @@ def export_csv(
     A rerun on the checkpoint exports only records not yet written and never
     erases earlier files.
     """
-    guard_checkpoint(records.sparkSession, path, checkpoint, "_spark_metadata")
+    guard_checkpoint(records.sparkSession, path, checkpoint)
     writer = export_columns(records, binary).writeStream.format("csv")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)

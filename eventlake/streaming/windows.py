@@ -21,18 +21,29 @@ from eventlake.streaming.sinks import DRAIN, guard_checkpoint
 from eventlake.streaming.storage import list_names
 
 LATE_LIMIT = "4 days"
+AHEAD_LIMIT = "1 hour"
 
 
 def on_time(rows: DataFrame, limit: str = LATE_LIMIT) -> DataFrame:
-    """Rows with an event time no more than ``limit`` before their arrival."""
-    return rows.filter(F.col("event_time").isNotNull()
-                       & (F.col("event_time") >= F.col("timestamp") - F.expr(f"INTERVAL {limit}")))
+    """Rows with an event time from ``limit`` before to ``AHEAD_LIMIT`` after their arrival."""
+    return rows.filter(F.col("event_time").between(
+        F.col("timestamp") - F.expr(f"INTERVAL {limit}"),
+        F.col("timestamp") + F.expr(f"INTERVAL {AHEAD_LIMIT}")))
+
+
+def ahead(rows: DataFrame, limit: str = AHEAD_LIMIT) -> DataFrame:
+    """Rows dated more than ``limit`` after their arrival, as by a wrong clock.
+
+    One of them would move the watermark past all honest rows, so streams leave them out;
+    their windows are added when the result is read.
+    """
+    return rows.filter(F.col("event_time") > F.col("timestamp") + F.expr(f"INTERVAL {limit}"))
 
 
 def write_windows(windows: DataFrame, path: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Append closed windows as Parquet (append mode, checkpointed state)."""
-    guard_checkpoint(windows.sparkSession, path, checkpoint, "_spark_metadata")
+    guard_checkpoint(windows.sparkSession, path, checkpoint)
     return (windows.writeStream.format("parquet").option("path", path)
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(**(trigger or DRAIN)).start())
@@ -62,8 +73,11 @@ def hourly_user_activity(rows: DataFrame, late_limit: str = LATE_LIMIT) -> DataF
     passes the window; ``hourly_active_users`` finishes the distinct count.
     ``user_activity_from_state`` reads the windows still open.
     """
-    timed = on_time(rows, late_limit).withWatermark("event_time", late_limit)
-    return timed.groupBy(F.window("event_time", "1 hour").alias("w"), "userId") \
+    return count_user_hours(on_time(rows, late_limit).withWatermark("event_time", late_limit))
+
+
+def count_user_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.window("event_time", "1 hour").alias("w"), "userId") \
         .agg(F.count(F.lit(1)).alias("n")) \
         .select(F.col("w.start").alias("window_start"), "userId", "n")
 
@@ -84,16 +98,19 @@ def artist_plays_from_state(state: DataFrame) -> DataFrame:
 
 
 def hourly_active_users(per_user: DataFrame) -> DataFrame:
-    """Listens and distinct users per window from (window, user) counts."""
-    return per_user.groupBy("window_start").agg(
+    """Listens and distinct users per window from (window, user) counts, which may repeat."""
+    return per_user.groupBy("window_start", "userId").agg(F.sum("n").alias("n")) \
+        .groupBy("window_start").agg(
         F.sum("n").alias("listens"), F.count("userId").alias("users"))
 
 
 def artist_plays_sliding(rows: DataFrame, late_limit: str = LATE_LIMIT) -> DataFrame:
     """Plays per artist in one-hour windows sliding every fifteen minutes (streaming)."""
-    timed = on_time(rows.filter(F.col("artist").isNotNull()), late_limit) \
-        .withWatermark("event_time", late_limit)
-    return timed.groupBy(F.window("event_time", "1 hour", "15 minutes").alias("w"), "artist") \
+    return count_artist_hours(on_time(rows, late_limit).withWatermark("event_time", late_limit))
+
+
+def count_artist_hours(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("artist").isNotNull()).groupBy(F.window("event_time", "1 hour", "15 minutes").alias("w"), "artist") \
         .agg(F.count(F.lit(1)).alias("plays")) \
         .select(F.col("w.start").alias("window_start"), "artist", "plays")
 

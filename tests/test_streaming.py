@@ -16,6 +16,7 @@ from eventlake.streaming.sinks import (
     CheckpointMismatch,
     batch_writer,
     export_csv,
+    guard_checkpoint,
     read_batches,
     read_export,
 )
@@ -189,3 +190,16 @@ def test_kafka_reader_shape_or_missing_connector(spark):
         assert "kafka" in str(e).lower()
         return
     assert df.isStreaming and df.columns == ENVELOPE.fieldNames()
+
+
+def test_guard_accepts_a_crash_in_the_first_batch_only(spark, tmp_path):
+    sink, checkpoint = tmp_path / "sink", tmp_path / "checkpoint"
+    (sink / "_spark_metadata").mkdir(parents=True)
+    (checkpoint / "offsets").mkdir(parents=True)
+    (checkpoint / "offsets" / "0").write_text("planned")
+    guard_checkpoint(spark, str(sink), str(checkpoint))  # planned, written, not committed
+    guard_checkpoint(spark, str(tmp_path / "new"), str(tmp_path / "none"))
+    # A folder that a batch job wrote has no sink log; its rows must not be hidden.
+    spark.range(2).write.parquet(str(tmp_path / "batch"))
+    with pytest.raises(CheckpointMismatch):
+        guard_checkpoint(spark, str(tmp_path / "batch"), str(tmp_path / "none"))
