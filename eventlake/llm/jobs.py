@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import leaks, lines, neardup, packing, quality, rules, tokens, warc
+from eventlake.llm import (leaks, licences, lines, neardup, packing, private, quality, rules, tokens,
+                           warc)
 from eventlake.llm.common import table
 
 
@@ -75,3 +76,15 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
         F.nullif(page, F.lit("")).cast("long").alias("page_id"), "payload_bytes", "payload_digest",
         "record_type", F.regexp_extract("refers_to", r"(\d+)$", 1).try_cast("long").alias("refers_to"),
         "error")
+
+
+def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The licence paragraphs of every document with their families."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    return licences.find_licences(docs, licences.fit_licences(docs))
+
+
+def private_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts and places."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    return private.find_private(docs, private.fit_field(docs)).select("doc_id", "private.*")

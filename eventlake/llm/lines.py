@@ -106,7 +106,8 @@ def without_repeats(docs: DataFrame, min_words: int = 50, deleted: str = "n_dele
     cut = staged(repeated_lines(docs, min_words), "deleted").select(
         F.col("doc_id").alias(own + "id"), F.col("text_hash").alias(own + "hash"),
         F.col("lines").alias(own + "lines"))
-    joined = docs.join(cut, (_doc_id() == F.col(own + "id"))
+    # One plan for every size: texts meet their deletions by a shuffle.
+    joined = docs.join(cut.hint("merge"), (_doc_id() == F.col(own + "id"))
                        & (F.xxhash64("text") == F.col(own + "hash")), "left")
     gone, split = F.col(own + "lines"), F.col(own + "split")
     joined = joined.withColumn(own + "split", F.when(gone.isNotNull(), F.split("text", "\n")))
