@@ -64,7 +64,7 @@ def fit_licences(docs: DataFrame, background: int = 2000) -> LogisticRegressionM
     """Fit on the notices, whole and without their first or last words, and on paragraphs.
 
     The ``background`` paragraphs, first in hash order, are taken from those of ``docs``
-    that have no stem of a licence notice.
+    that have no stem of a licence notice, none longer than 2,000 characters.
     """
     spark = docs.sparkSession
     known = [(float(FAMILIES.index(f)), n)
@@ -76,8 +76,9 @@ def fit_licences(docs: DataFrame, background: int = 2000) -> LogisticRegressionM
         F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(1))))).alias("words"))
     plain = docs.select(F.explode(F.split("text", "\n")).alias("x")) \
         .where((F.length("x") <= 2000) & ~_may_be_notice("x")) \
-        .orderBy(F.xxhash64("x")).limit(background) \
-        .select(F.lit(0.0).alias("label"), _words(F.col("x")).alias("words"))
+        .orderBy(F.xxhash64("x")).limit(background).collect()
+    plain = spark.createDataFrame([(0.0, r["x"]) for r in plain], "label double, text string") \
+        .select("label", _words(F.col("text")).alias("words"))
     rows = cuts.union(plain).withColumn("grams", _grams("words"))
     rows = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(rows)
     count = F.when(F.col("label") == 0, 0.05).otherwise(1.0)
