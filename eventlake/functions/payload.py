@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Strict JSON: single-quoted strings and bare NaN/Infinity are not JSON, so a payload
 # using them decodes to NULLs like any other malformed text.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "#end#"
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -45,14 +46,15 @@ def raw_fields(text: Column, schema: StructType) -> Column:
 def is_single_object(text: Column) -> Column:
     """True when the text, outer white space aside, is exactly one JSON object.
 
-    ``json_object_keys`` accepts the text only if its first value is an object;
-    wrapping the text in brackets and asking for the array length rejects anything
-    after that object (a second object, junk) and malformed text. NULL input gives
-    False.
+    ``json_object_keys`` accepts the text only if its first value is an object. The text
+    is also parsed as the first element of an array that ends with a marker: anything
+    after the object (a second one, a closing bracket, junk) moves or hides the marker,
+    and malformed text gives no array. NULL input gives False.
     """
-    keys = F.json_object_keys(text)
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return keys.isNotNull() & F.coalesce(one, F.lit(False))
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    parts = F.from_json(framed, ArrayType(StringType()), JSON_OPTIONS)
+    alone = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _END)
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def payload_keys(text: Column) -> Column:

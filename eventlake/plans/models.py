@@ -17,6 +17,7 @@ from eventlake.functions import iso_weekday_of_date
 from eventlake.plans.activity import hourly_feed_volume
 from eventlake.plans.sessions import session_summary
 from eventlake.plans.users import CANCELLATION
+from eventlake.session import staged
 
 CHURN_FEATURES = ["plays", "seconds", "sessions", "pages", "errors", "downgrades",
                   "auth_failures", "paid_share", "active_days"]
@@ -69,10 +70,14 @@ def churn_prediction(listens, page_views, auth, status_changes) -> DataFrame:
 
 
 def _dense_ids(keys: DataFrame, key: str, out: str) -> DataFrame:
-    """Number distinct keys 0..n-1 without moving them to one task or the driver."""
+    """Number distinct keys 0..n-1 without moving them to one task or the driver.
+
+    The numbers depend on the order in which a shuffle delivers the keys, so they are
+    written once: fitting and reading a model then use the same ones.
+    """
     distinct = keys.select(key).distinct()
     indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return indexed.toDF(distinct.schema.add(out, IntegerType()))
+    return staged(indexed.toDF(distinct.schema.add(out, IntegerType())), "ids")
 
 
 def song_recommendations(listens: DataFrame, per_user: int = 10, rank: int = 16) -> DataFrame:

@@ -116,12 +116,20 @@ def _base64(c: str) -> F.Column:
     return F.regexp_replace(F.base64(F.col(c)), r"[\r\n]", "")
 
 
+def _escaped(c: str) -> F.Column:
+    """Text that looks like the NULL marker, with one more backslash."""
+    return F.regexp_replace(F.col(c).cast("string"), r"\A(\\+N)\z", r"\\$1").alias(c)
+
+
+def _unescaped(c: str) -> F.Column:
+    return F.regexp_replace(c, r"\A\\(\\+N)\z", "$1").alias(c)
+
+
 def export_columns(records: DataFrame, binary: bool = False) -> DataFrame:
     """key and value as text: UTF-8, or base64 of the exact bytes when ``binary``."""
     if binary:
         return records.select(_base64("key").alias("key"), _base64("value").alias("value"))
-    return records.select(F.col("key").cast("string").alias("key"),
-                          F.col("value").cast("string").alias("value"))
+    return records.select(_escaped("key"), _escaped("value"))
 
 
 def export_csv(
@@ -156,4 +164,4 @@ def read_export(spark: SparkSession, path: str, binary: bool = False) -> DataFra
     df = reader.csv(path)
     if binary:
         return df.select(F.unbase64("key").alias("key"), F.unbase64("value").alias("value"))
-    return df
+    return df.select(_unescaped("key"), _unescaped("value"))

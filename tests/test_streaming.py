@@ -68,7 +68,8 @@ def test_csv_export_round_trip(spark, binary):
     run = new_run_dir(spark, "t-csv")
     # Made-up awkward values: quotes, commas, newlines, outer spaces, empty and NULL.
     payloads = [(None, '{"a":"x, \\"y\\""}'), ("", " padded "), ("k", "line1\nline2"),
-                ("k2", ""), ("k3", None), ("q", '"quoted"'), ("ü", "naïve, ok")]
+                ("k2", ""), ("k3", None), ("q", '"quoted"'), ("ü", "naïve, ok"),
+                ("\\N", "\\\\N"), ("n", "a\\N")]
     src = topic(spark, payloads)
     stage_topic_files(src, f"{run}/in", 2)
     export_csv(read_topic_files(spark, f"{run}/in"), f"{run}/out", f"{run}/c", binary=binary,
