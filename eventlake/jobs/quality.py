@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.feeds import FEEDS, LISTEN
 from eventlake.jobs.common import RECORD_COLUMNS, all_messages, bronze, messages
-from eventlake.jobs.streams import land
+from eventlake.jobs.streams import archived
 from eventlake.plans import quality
 from eventlake.session import new_run_dir
-from eventlake.sources import read_topic_files
 from eventlake.streaming.pipelines import ingest_quarantine, quarantine_path
 from eventlake.streaming.sinks import DRAIN
 
@@ -21,7 +20,7 @@ def _per_feed(spark: SparkSession, tables: str):
 def malformed_payload_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Bad listen payloads streamed into the quarantine folder beside bronze."""
     run = new_run_dir(spark, "quarantine")
-    source = read_topic_files(spark, land(spark, tables, LISTEN.topic, run))
+    source = archived(spark, tables, LISTEN.topic)
     ingest_quarantine(source, LISTEN, f"{run}/bronze", f"{run}/checkpoints", DRAIN) \
         .awaitTermination()
     table = spark.read.schema("partition int, offset bigint, value string, reason string, "

@@ -1,8 +1,9 @@
 """Streaming jobs: bronze ingestion, scans and exports over a replayed topic archive.
 
-A job lands the archived records of a topic in a folder as arrival-ordered files
-(``stage_topic_files``) and reads them with the file stream source; in production
-the same queries take ``read_topic`` (Kafka) instead. Streams run with the
+A job streams the archived records of a topic from where they lie (``archived``). Only
+queries that depend on the order of arrival land them first in a folder, as
+arrival-ordered files (``land``). In production the same queries take ``read_topic``
+(Kafka) instead. Streams run with the
 ``availableNow`` trigger here so that each job ends when the backlog is drained;
 deployments use the one-minute processing-time trigger.
 """
@@ -14,8 +15,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.feeds import AUTH, FEEDS, LISTEN, PAGE_VIEW, STATUS_CHANGE, Feed
-from eventlake.jobs.common import messages
+from eventlake.feeds import (
+    AUTH,
+    FEEDS,
+    LISTEN,
+    MESSAGE_TABLES,
+    PAGE_VIEW,
+    STATUS_CHANGE,
+    Feed,
+)
+from eventlake.jobs.common import messages, table_path
 from eventlake.operators.decode import to_bronze
 from eventlake.operators.maintenance import compact_hours
 from eventlake.plans.activity import bronze_completeness
@@ -45,6 +54,16 @@ def land(spark: SparkSession, tables: str, topic: str, run: str, files: int = LA
     return folder
 
 
+def archived(spark: SparkSession, tables: str, topic: str) -> DataFrame:
+    """A topic's archive as a stream, read where it lies, for queries that need no order.
+
+    The path is a pattern, which the file source takes for a single file as well as for a
+    folder of files.
+    """
+    return read_topic_files(spark, table_path(tables, MESSAGE_TABLES[topic])
+                            .removesuffix(".parquet") + "[.]parquet")
+
+
 def backlog_writers(spark: SparkSession) -> int:
     """Writing tasks for draining an archive: the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -53,7 +72,7 @@ def backlog_writers(spark: SparkSession) -> int:
 def ingest_feed(spark: SparkSession, tables: str, feed: Feed, run: str | None = None) -> DataFrame:
     """Drain one feed's topic into its bronze folder and read the table back."""
     run = run or new_run_dir(spark, f"ingest-{feed.name}")
-    source = read_topic_files(spark, land(spark, tables, feed.topic, run))
+    source = archived(spark, tables, feed.topic)
     ingest(source, feed, f"{run}/bronze", f"{run}/checkpoints", DRAIN,
            writers=backlog_writers(spark)).awaitTermination()
     return read_bronze(spark, feed, bronze_path(f"{run}/bronze", feed))
@@ -81,7 +100,7 @@ def listen_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def ingest_everything(spark: SparkSession, tables: str, run: str) -> dict[Feed, str]:
     """Run the four ingests concurrently; returns each feed's bronze folder."""
-    sources = {feed: read_topic_files(spark, land(spark, tables, topic, run))
+    sources = {feed: archived(spark, tables, topic)
                for topic, feed in FEEDS.items()}
     ingest_all(sources, f"{run}/bronze", f"{run}/checkpoints", DRAIN,
                writers=backlog_writers(spark))
@@ -100,8 +119,7 @@ def ingest_all_feeds(spark: SparkSession, tables: str) -> DataFrame:
 def status_change_batch_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Status changes through the per-micro-batch writer (flat folder per batch)."""
     run = new_run_dir(spark, "batch-ingest")
-    source = read_topic_files(spark, land(spark, tables, STATUS_CHANGE.topic, run),
-                              maxFilesPerTrigger="2")
+    source = archived(spark, tables, STATUS_CHANGE.topic)
     out = f"{run}/status_change_batches"
     write_batches(to_bronze(source, STATUS_CHANGE), out, f"{run}/checkpoint",
                   DRAIN).awaitTermination()
@@ -148,7 +166,7 @@ def bronze_schema_check(spark: SparkSession, tables: str) -> DataFrame:
 def listen_topic_export(spark: SparkSession, tables: str) -> DataFrame:
     """Raw listen records exported to CSV, then read back as text."""
     run = new_run_dir(spark, "export")
-    source = read_topic_files(spark, land(spark, tables, LISTEN.topic, run))
+    source = archived(spark, tables, LISTEN.topic)
     export_csv(source, f"{run}/export", f"{run}/checkpoint", trigger=DRAIN).awaitTermination()
     return read_export(spark, f"{run}/export")
 
@@ -156,7 +174,7 @@ def listen_topic_export(spark: SparkSession, tables: str) -> DataFrame:
 def binary_csv_export(spark: SparkSession, tables: str) -> DataFrame:
     """Raw sign-in records exported losslessly as base64 CSV, then decoded back."""
     run = new_run_dir(spark, "export-b64")
-    source = read_topic_files(spark, land(spark, tables, AUTH.topic, run))
+    source = archived(spark, tables, AUTH.topic)
     export_csv(source, f"{run}/export", f"{run}/checkpoint", binary=True,
                trigger=DRAIN).awaitTermination()
     return read_export(spark, f"{run}/export", binary=True)
@@ -165,7 +183,7 @@ def binary_csv_export(spark: SparkSession, tables: str) -> DataFrame:
 def rebuild_bronze_from_export(spark: SparkSession, tables: str) -> DataFrame:
     """Listen bronze rebuilt from the CSV export instead of the topic."""
     run = new_run_dir(spark, "rebuild")
-    source = read_topic_files(spark, land(spark, tables, LISTEN.topic, run))
+    source = archived(spark, tables, LISTEN.topic)
     export_csv(source, f"{run}/export", f"{run}/checkpoint", trigger=DRAIN).awaitTermination()
     exported = read_export(spark, f"{run}/export").select(
         F.col("value").cast("binary").alias("value"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.feeds import LISTEN
 from eventlake.jobs.common import bronze
-from eventlake.jobs.streams import land
+from eventlake.jobs.streams import archived, land
 from eventlake.operators.decode import decode, to_bronze
 from eventlake.session import new_run_dir
 from eventlake.sources import read_topic_files
@@ -79,8 +79,7 @@ def streaming_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 def _minute_report(spark: SparkSession, tables: str, preview: bool) -> DataFrame:
     run = new_run_dir(spark, "minute-batches")
-    source = read_topic_files(spark, land(spark, tables, LISTEN.topic, run),
-                              maxFilesPerTrigger="2")
+    source = archived(spark, tables, LISTEN.topic)
     out = f"{run}/counts"
     write = batch_writer(out)
 
