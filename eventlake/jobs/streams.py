@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pandas import Timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake import live
 from eventlake.feeds import (
     AUTH,
     FEEDS,
@@ -33,6 +35,7 @@ from eventlake.sources import read_topic_files, stage_topic_files
 from eventlake.streaming.pipelines import bronze_path, ingest, ingest_all, read_bronze
 from eventlake.streaming.sinks import (
     DRAIN,
+    ONE_MINUTE,
     export_csv,
     read_batches,
     read_export,
@@ -212,3 +215,22 @@ def bronze_hour_completeness(spark: SparkSession, tables: str) -> DataFrame:
     expected = {topic: to_bronze(messages(spark, tables, topic), feed)
                 for topic, feed in FEEDS.items()}
     return bronze_completeness(expected, landed)
+
+
+def live_ingest_launch(spark: SparkSession, tables: str) -> DataFrame:
+    """The live ingests over the archives in the broker's place, stopped once all has landed."""
+    run = new_run_dir(spark, "live")
+    queries = live.start(lambda topic: archived(spark, tables, topic), f"{run}/bronze",
+                         f"{run}/checkpoints")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    trigger_ms = int(Timedelta(ONE_MINUTE["processingTime"]).total_seconds() * 1000)
+    counts = [read_bronze(spark, feed, bronze_path(f"{run}/bronze", feed)).agg(
+        F.lit(feed.topic).alias("topic"), F.lit(trigger_ms).cast("long").alias("trigger_ms"),
+        F.lit(feed.folder).alias("sink"), F.lit(feed.topic).alias("checkpoint"),
+        F.count("*").alias("rows")) for feed in live.LIVE_FEEDS]
+    return reduce(DataFrame.unionByName, counts)

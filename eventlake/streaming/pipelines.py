@@ -132,15 +132,15 @@ def run_together(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> No
                 q.stop()
 
 
-def ingest_all(
+def start_all(
     sources: dict[Feed, DataFrame],
     bronze_root: str,
     checkpoint_root: str,
     trigger: dict | None = None,
     salt_buckets: int = 1,
     writers: int | None = None,
-) -> None:
-    """Run one named ingest query per feed in the same session until all finish."""
+) -> list[StreamingQuery]:
+    """Start one named ingest query per feed in the same session, or none if one fails to."""
     queries: list[StreamingQuery] = []
     try:
         for feed, records in sources.items():
@@ -150,4 +150,10 @@ def ingest_all(
         for q in queries:
             q.stop()
         raise
-    run_together(queries)
+    return queries
+
+
+def ingest_all(sources: dict[Feed, DataFrame], bronze_root: str, checkpoint_root: str,
+               trigger: dict | None = None, salt_buckets: int = 1, writers: int | None = None) -> None:
+    """Run the queries of ``start_all`` until all finish or one fails."""
+    run_together(start_all(sources, bronze_root, checkpoint_root, trigger, salt_buckets, writers))
