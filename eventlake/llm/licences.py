@@ -1,47 +1,56 @@
 """Licence notices in documents, in DataFrame operations and Spark's own learning library.
 
 Every paragraph (line) is classified by a logistic regression over its words and word
-pairs. Its classes are licence families and "none". A paragraph whose best family is not
-likely enough, after calibration, is an unknown licence if it is unlikely to be none. A
+pairs. Its classes are licence families and "none". A paragraph that is unlikely to be none
+is an unknown licence if its best family is not likely enough. A
 family is confirmed by comparing the paragraph with the family's notices.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.session import staged
 
-FEATURES = 1 << 14
 LIKELY = 0.6
 
-# Usual notices of licence families, as they stand in files under these licences.
+# Usual notices of licence families, as they stand in files under these licences, and their short names.
 NOTICES = {
-    "apache": ["Licensed under the Apache License, Version 2.0.",
+    "apache": ["Apache-2.0", "Apache License 2.0", "Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                "except in compliance with the License."],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted.",
+    "bsd": ["BSD-3-Clause", "BSD-2-Clause", "BSD License",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted.",
             "Use of this source code is governed by a BSD-style license."],
-    "cc": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 4.0.",
+    "cc": ["CC BY 4.0", "CC BY-SA 4.0", "CC BY-NC 4.0", "Creative Commons",
+           "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 4.0.",
            "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3.",
+    "gpl": ["GPL-3.0", "GPL-2.0", "GNU GPL v3", "GNU General Public License",
+            "This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the "
             "GNU General Public License as published by the Free Software Foundation."],
-    "mit": ["Released under the MIT License.", "Licensed under the MIT License.",
+    "mit": ["MIT License", "MIT-Lizenz", "License: MIT", "Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "mpl": ["MPL-2.0", "Mozilla Public License 2.0",
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 # Notices of no listed family; they teach the model what an unknown licence looks like.
 OTHER_NOTICES = ["Licensed under the terms of the project's own license.", "All rights reserved under license.",
                  "This file is distributed under a proprietary license agreement.",
-                 "See the LICENSE file for the license of this work."]
-STEMS = ["licen", "copyright", "redistribut", "permission", "source code form"]
+                 "See the LICENSE file for the license of this work.", "All rights reserved.",
+                 "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados.",
+                 "Copyright (c) 2020 the authors. All rights reserved.", "Copyright (c) 2020"]
+# Ordinary text with words that notices also have.
+ORDINARY = ["She asked for permission to leave the room early.", "Copyright law differs from country to country.",
+            "He lost his driving license last year.", "The city renewed the license of the restaurant.",
+            "Seats are reserved for members of the public.", "All of them have the same rights.",
+            "Er kam mit dem Zug und fuhr mit dem Rad.", "The students of MIT built a robot.",
+            "The new version of the software is free of charge.", "Version 3.0 of the program was released in May.",
+            "The general public may visit the source of the river.", "The work of the foundation is done."]
 FAMILIES = ["none", "unknown", *NOTICES]
 
 
@@ -49,41 +58,58 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _grams(words: str) -> Column:
-    pairs = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
-    return F.concat(words, pairs)
+def _grams(words: Column) -> Column:
+    def grams(ws: Column) -> Column:
+        return F.concat(ws, F.transform(ws, lambda w, i: F.concat_ws(" ", w, F.get(ws, i + 1))))
+
+    # The words are bound to a variable, so that they are split once and not for every pair.
+    return F.get(F.transform(F.array(words), grams), F.lit(0))
+
 
+def _with_features(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``features`` of their ``grams``: which of those in the texts above they have."""
+    texts = [*sum(NOTICES.values(), []), *OTHER_NOTICES, *ORDINARY]
+    grams = rows.sparkSession.createDataFrame([(x,) for x in texts], "x string") \
+        .select(F.explode(_grams(_words(F.col("x")))).alias("g")).distinct().collect()
+    model = CountVectorizerModel.from_vocabulary(sorted(r["g"] for r in grams), "grams", "features")
+    return model.setBinary(True).transform(rows)
 
-def _may_be_notice(paragraph: str) -> Column:
-    """Whether a paragraph has one of the stems without which nothing is a licence notice."""
-    text = F.lower(paragraph)
-    return reduce(Column.__or__, (text.contains(stem) for stem in STEMS))
+
+def _background(docs: DataFrame, count: int) -> list[str]:
+    """The ``count`` different paragraphs that come first in hash order, none over 2,000 characters.
+
+    Each counts once however often it occurs, so notices that many documents share are
+    hardly among them.
+    """
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("x")).where(F.length("x") <= 2000) \
+        .withColumn("h", F.xxhash64("x"))
+    last = lines.select("h").distinct().orderBy("h").limit(count).agg(F.max("h")).first()[0]
+    return sorted(r["x"] for r in lines.where(F.col("h") <= last).select("x").distinct().collect())
 
 
 def fit_licences(docs: DataFrame, background: int = 2000) -> LogisticRegressionModel:
     """Fit on the notices, whole and without their first or last words, and on paragraphs.
 
-    The ``background`` paragraphs, first in hash order, are taken from those of ``docs``
-    that have no stem of a licence notice, none longer than 2,000 characters.
+    ``background`` different paragraphs of ``docs`` and some ordinary text about rights and
+    permissions are the examples of "none". Paragraphs that are a known notice are left out.
     """
     spark = docs.sparkSession
     known = [(float(FAMILIES.index(f)), n)
              for f, texts in [*NOTICES.items(), ("unknown", OTHER_NOTICES)] for n in texts]
     notices = spark.createDataFrame(known, "label double, text string")
     words = notices.select("label", _words(F.col("text")).alias("words"))
-    cuts = words.select("label", F.explode(F.array(
-        F.col("words"), F.slice("words", F.lit(2), F.size("words")),
-        F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(1))))).alias("words"))
-    plain = docs.select(F.explode(F.split("text", "\n")).alias("x")) \
-        .where((F.length("x") <= 2000) & ~_may_be_notice("x")) \
-        .orderBy(F.xxhash64("x")).limit(background).collect()
-    plain = spark.createDataFrame([(0.0, r["x"]) for r in plain], "label double, text string") \
-        .select("label", _words(F.col("text")).alias("words"))
-    rows = cuts.union(plain).withColumn("grams", _grams("words"))
-    rows = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(rows)
-    count = F.when(F.col("label") == 0, 0.05).otherwise(1.0)
+    # Short names lose their meaning with a word.
+    cuts = words.union(words.where(F.size("words") > 4).select("label", F.explode(F.array(
+        F.slice("words", F.lit(2), F.size("words")),
+        F.slice("words", F.lit(1), F.size("words") - 1)))))
+    plain = spark.createDataFrame([(0.0, x, 0.2) for x in _background(docs, background)]
+                                  + [(0.0, x, 1.0) for x in ORDINARY], "label double, text string, weight double") \
+        .select("label", _words(F.col("text")).alias("words"), "weight") \
+        .join(F.broadcast(words.select("words")), "words", "left_anti").select("label", "words", "weight")
+    rows = cuts.withColumn("weight", F.lit(1.0)).union(plain).withColumn("grams", _grams(F.col("words")))
+    rows = _with_features(rows)
     # Written once, as every step of the fit reads the examples again.
-    examples = staged(rows.select("label", "features", count.alias("weight")), "examples").coalesce(1)
+    examples = staged(rows.select("label", "features", "weight"), "examples").coalesce(1)
     return LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60, weightCol="weight") \
         .fit(examples)
 
@@ -92,27 +118,27 @@ def find_licences(docs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Licence paragraphs: doc_id, ``line``, ``family``, ``probability``, ``likeness``, ``confirmed``.
 
     ``likeness`` is the largest share of a family notice's words and word pairs that the
-    paragraph has; from a half on the family is confirmed. Paragraphs without a stem
-    of a licence notice are none and are not scored. NULL and empty texts have no paragraphs.
+    paragraph has; from a half on the family is confirmed. The model scores every
+    paragraph. NULL and empty texts have no licence paragraphs.
     """
     spark = docs.sparkSession
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "x"))
-    # Written first, so that the model sees only these few paragraphs.
-    rows = staged(lines.where(_may_be_notice("x")), "notices") \
-        .select("doc_id", "line", _words(F.col("x")).alias("words")).withColumn("grams", _grams("words"))
-    rows = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(rows)
+    rows = lines.withColumn("grams", _grams(_words(F.col("x"))))
+    rows = _with_features(rows)
     scored = model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("p").transform(rows) \
-        .withColumn("p", vector_to_array("p"))
+        .withColumn("p", vector_to_array("p")).where((F.get("p", F.lit(0)) <= 0.5) & (F.size("grams") > 0))
+    # Written once, so that the few notices are looked at closely without another pass over all paragraphs.
+    scored = staged(scored.select("doc_id", "line", "grams", "p"), "notices")
     families = F.slice("p", 3, len(NOTICES))
     scored = scored.withColumn("best", F.array_max(families)).withColumn("none", F.get("p", F.lit(0))) \
-        .withColumn("family", F.when(F.col("none") > 0.5, "none").when(F.col("best") < LIKELY, "unknown").otherwise(
+        .withColumn("family", F.when(F.col("best") < LIKELY, "unknown").otherwise(
             F.get(F.array(*map(F.lit, NOTICES)), F.array_position(families, F.array_max(families)).cast("int") - 1)))
     templates = spark.createDataFrame([(f, n) for f, t in NOTICES.items() for n in t], "family string, x string") \
-        .select("family", _words(F.col("x")).alias("words")).select("family", _grams("words").alias("g")) \
+        .select("family", _grams(_words(F.col("x"))).alias("g")) \
         .groupBy("family").agg(F.collect_list("g").alias("notices"))
     likeness = F.array_max(F.transform("notices", lambda g: F.size(F.array_intersect(g, F.col("grams")))
                                        / F.size(F.array_distinct(g))))
-    return scored.where("family <> 'none'").join(F.broadcast(templates), "family", "left").select(
+    return scored.join(F.broadcast(templates), "family", "left").select(
         "doc_id", "line", "family", F.when(F.col("family") == "unknown", 1 - F.col("none"))
         .otherwise(F.col("best")).alias("probability"), F.coalesce(likeness, F.lit(0.0)).alias("likeness"),
         (F.coalesce(likeness, F.lit(0.0)) >= 0.5).alias("confirmed"))

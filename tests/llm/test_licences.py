@@ -15,3 +15,15 @@ def test_families(spark, small_tables):
     assert got[5, 0] == ("unknown", False)
     assert {k for k in got} <= {(1, 1), (4, 2), (5, 0), (4, 0)}
     assert licences.find_licences(docs.limit(0), model).count() == 0
+
+
+def test_notices_without_the_word_licence(spark, small_tables):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text")
+    # Made-up documents: the notice is the last line of each.
+    notices = {"All rights reserved.": "unknown", "GPL-3.0": "gpl", "CC BY-SA 4.0": "cc", "MIT-Lizenz": "mit"}
+    ordinary = ["They went home.", "He asked for permission to speak.", "42", "}", "Er kam mit dem Rad.", "..."]
+    rows = [(i, f"some text\n{x}") for i, x in enumerate([*notices, *ordinary])]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"),
+                                   licences.fit_licences(docs)).collect()
+    assert {(r["doc_id"], r["line"], r["family"]) for r in found} == {
+        (i, 1, family) for i, family in enumerate(notices.values())}
