@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import own_prefix
+from eventlake.llm.common import own_prefix, words_of
 from eventlake.session import staged
 
 # A document is known by its id and a hash of its text.
@@ -40,7 +40,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     A line is listed if it lies in a run of lines with together ``min_words`` words or more
     that also starts at an earlier place, by document id and line. Lines of white space
-    are no part of runs. Words are counted by the spaces between them. Equal rows are one
+    are no part of runs. Words are runs of anything but white space. Equal rows are one
     document; a missing id counts as the smallest one.
     """
     def numbered(x: Column, i: Column) -> Column:
@@ -50,8 +50,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         _doc_id().alias("doc_id"), F.xxhash64("text").alias("text_hash"),
         F.posexplode(F.filter(F.transform(F.split("text", "\n"), numbered),
                               lambda n: n["x"].rlike(WORD_CHARACTER))).alias("at", "n")) \
-        .select(*DOC, "at", "n.line", F.md5("n.x").alias("id"), (F.length("n.x") - F.length(
-            F.replace("n.x", F.lit(" "), F.lit(""))) + 1).alias("words"))
+        .select(*DOC, "at", "n.line", F.md5("n.x").alias("id"), F.size(words_of(F.col("n.x"))).alias("words"))
     # Only lines that occur twice can be in a repeated run; the others break the sequence.
     places = staged(_ranked(lines, "id").dropDuplicates([*DOC, "at"]), "suffixes")
 

@@ -23,7 +23,7 @@ def expected(rows, least):
                 while a + n < len(lines) and b + n < len(kept[j]) and lines[a + n][1] == kept[j][b + n][1]:
                     n += 1
                 longest = max(longest, n)
-            if sum(x.count(" ") + 1 for _, x in lines[a:a + longest]) >= least:
+            if sum(len(x.split()) for _, x in lines[a:a + longest]) >= least:
                 gone |= {k for k, _ in lines[a:a + longest]}
         out[i] = "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
     return out
@@ -57,3 +57,13 @@ def test_odd_rows(spark):
     assert got == [("1", "", 1), ("1", "", 1), ("3", "", 0), ("4", "a\n\nb", 1), ("None", long, 0)]
     assert without_repeats(docs).count() == 6
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_words_are_not_counted_by_spaces(spark):
+    # Made-up code with deep indentation, and a passage whose words are separated by tabs.
+    code = "\n".join([" " * 25 + "}", " " * 25 + "]"])
+    tabs = "\t".join(map(str, range(60)))
+    docs = spark.createDataFrame([(1, f"a\n{code}\n{tabs}"), (2, f"b\n{code}\nc"), (3, f"d\n{tabs}")],
+                                 "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in without_repeats(docs).collect()}
+    assert got == {1: f"a\n{code}\n{tabs}", 2: f"b\n{code}\nc", 3: "d"}
