@@ -47,7 +47,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The text of all documents in pieces, each with its place in a training sequence."""
-    return packing.with_text(staged(packing.pack(docs), "placements"), docs)
+    return packing.pack(docs)
 
 
 STAGES = [

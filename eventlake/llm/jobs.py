@@ -64,7 +64,7 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where every document lies in training sequences of up to 4,096 words."""
-    return packing.pack(table(spark, tables, "documents"))
+    return packing.pack(table(spark, tables, "documents")).drop("text")
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:

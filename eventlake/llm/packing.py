@@ -25,9 +25,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # proportion to its length and a part, for attention, that grows with the square.
 SEQUENCE_COSTS = {n: n * (1 + n / 16384) for n in (512, 1024, 2048, 4096)}
 
-# Pieces packed together. It bounds a task's memory; sequences are never short of
-# pieces to fill them with at this number.
+# Pieces packed together and the bytes of their texts. They bound a task's memory;
+# sequences are never short of pieces to fill them with at these numbers.
 BLOCK_PIECES = 1 << 20
+BLOCK_BYTES = 1 << 27
 
 
 def cut(text: str, longest: int) -> list[tuple[int, int, int]]:
@@ -78,11 +79,12 @@ def best_fit(lengths: np.ndarray, costs: dict[int, float]) -> tuple[np.ndarray,
 
 def pack(docs: DataFrame, costs: dict[int, float] = SEQUENCE_COSTS, doc_id: str = "doc_id",
          text: str = "text") -> DataFrame:
-    """Places of all documents in packed sequences, one row per piece.
+    """All documents in packed sequences, one row per piece.
 
     Columns: the id, ``piece`` (0, 1, ... within the document), ``start`` and ``end``
     (code points of the text, end exclusive), ``n_words``, ``sequence_id``,
-    ``sequence_length`` and ``position`` (words before the piece in its sequence).
+    ``sequence_length``, ``position`` (words before the piece in its sequence) and the
+    piece's own text under the name of the text column.
     The pieces of a document are its whole text. A NULL text or one without words has
     one piece without a sequence. Each partition is packed by itself, so nothing is
     shuffled and no sequence spans two tasks; repeated rows are packed like any others.
@@ -92,10 +94,10 @@ def pack(docs: DataFrame, costs: dict[int, float] = SEQUENCE_COSTS, doc_id: str
         docs.schema[doc_id], StructField("piece", IntegerType()), StructField("start", IntegerType()),
         StructField("end", IntegerType()), StructField("n_words", IntegerType()),
         StructField("sequence_id", LongType()), StructField("sequence_length", IntegerType()),
-        StructField("position", IntegerType())])
+        StructField("position", IntegerType()), docs.schema[text]])
 
-    def placed(ids: list[pa.Array], rows: list[tuple], first: int) -> tuple[pa.RecordBatch, int]:
-        row, piece, start, end, n = np.array(rows, np.int64).reshape(-1, 5).T
+    def placed(held: list[tuple[pa.Array, pa.Array]], rows: list[tuple], first: int) -> Iterator[pa.RecordBatch]:
+        piece, start, end, n = np.array(rows, np.int64).reshape(-1, 4).T
         full = n > 0
         sequence, position, lengths = best_fit(n[full], costs)
         where = np.cumsum(full) - 1
@@ -105,35 +107,32 @@ def pack(docs: DataFrame, costs: dict[int, float] = SEQUENCE_COSTS, doc_id: str
             return pa.array(values, kind, mask=~full)
 
         size = lengths[sequence] if len(sequence) else sequence
-        return pa.RecordBatch.from_arrays([
-            pa.concat_arrays(ids).take(pa.array(row)), *(pa.array(x, pa.int32())
-                                                         for x in (piece, start, end, n)),
-            column(sequence + first, pa.int64()), column(size, pa.int32()),
-            column(position, pa.int32())], schema.names), len(lengths)
+        places = [*(pa.array(x, pa.int32()) for x in (piece, start, end, n)),
+                  column(sequence + first, pa.int64()), column(size, pa.int32()), column(position, pa.int32())]
+        at = 0
+        for ids, texts in held:
+            yield pa.RecordBatch.from_arrays([ids, *(x.slice(at, len(ids)) for x in places), texts], schema.names)
+            at += len(ids)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A block has no more sequences than pieces.
         first = TaskContext.get().partitionId() << 33
-        ids, rows, seen = [], [], 0
+        held, rows, size = [], [], 0
         for batch in batches:
-            ids.append(batch.column(0))
+            owners, texts = [], []
             for i, value in enumerate(batch.column(1)):
-                pieces = cut(value.as_py() or "", longest)
-                rows += [(seen + i, k, *p) for k, p in enumerate(pieces)]
-            seen += len(batch)
-            if len(rows) >= BLOCK_PIECES:
-                out, opened = placed(ids, rows, first)
-                yield out
-                first += opened
-                ids, rows, seen = [], [], 0
+                whole = value.as_py()
+                for k, (a, b, n) in enumerate(cut(whole or "", longest)):
+                    rows.append((k, a, b, n))
+                    owners.append(i)
+                    texts.append(whole and whole[a:b])
+            held.append((batch.column(0).take(pa.array(owners, pa.int64())), pa.array(texts, batch.column(1).type)))
+            size += held[-1][1].nbytes
+            if len(rows) >= BLOCK_PIECES or size >= BLOCK_BYTES:
+                yield from placed(held, rows, first)
+                first += len(rows)
+                held, rows, size = [], [], 0
         if rows:
-            yield placed(ids, rows, first)[0]
+            yield from placed(held, rows, first)
 
     return docs.select(doc_id, F.col(text)).mapInArrow(packed, schema)
-
-
-def with_text(placements: DataFrame, docs: DataFrame) -> DataFrame:
-    """``placements`` with the text of each piece; ``docs`` has one row per ``doc_id``."""
-    own = docs.select("doc_id", F.col("text").alias("_whole"))
-    return placements.join(own, "doc_id").withColumn(
-        "text", F.col("_whole").substr(F.col("start") + 1, F.col("end") - F.col("start"))) \
-        .drop("_whole")

@@ -119,11 +119,14 @@ def test_packing_keeps_every_text(spark, docs):
         assert pieces[0]["sequence_length"] == min(c for c in costs if c >= used)
 
 
-def test_packed_text_is_joined_back(spark):
-    docs = spark.createDataFrame([(1, "a b c  d\ne"), (2, "ü x")], "doc_id long, text string")
-    placed = packing.pack(docs, {2: 2, 4: 4})
-    got = {(r["doc_id"], r["piece"]): r["text"] for r in packing.with_text(placed, docs).collect()}
-    assert got == {(1, 0): "a b c  d\n", (1, 1): "e", (2, 0): "ü x"}
+def test_pieces_have_their_text(spark):
+    # Made-up rows, some without an id and some that share one.
+    docs = spark.createDataFrame([(1, "a b c  d\ne"), (2, "ü x"), (None, "no id"), (3, "same"), (3, "same"),
+                                  (3, "other text of three"), (None, None)], "doc_id long, text string")
+    got = [(r["doc_id"], r["piece"], r["text"]) for r in packing.pack(docs, {2: 2, 4: 4}).collect()]
+    assert sorted(got, key=str) == sorted([
+        (1, 0, "a b c  d\n"), (1, 1, "e"), (2, 0, "ü x"), (None, 0, "no id"), (3, 0, "same"), (3, 0, "same"),
+        (3, 0, "other text of three"), (None, 0, None)], key=str)
 
 
 def test_empty_tables(spark, docs):
