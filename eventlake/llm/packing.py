@@ -1,10 +1,9 @@
 """Packing documents into training sequences of several permitted lengths.
 
-Documents are cut into pieces no longer than the longest sequence. Pieces go by
-falling length, each into the open sequence that it fills best. Where none has room a
-new sequence is opened, of the length with the least cost per word that it can still
-be expected to hold. At the end every sequence shrinks to the shortest permitted
-length that holds its contents.
+Documents are cut into pieces no longer than the longest sequence. Sequences are filled
+one after another, each with the longest piece left and then always the longest that
+still fits. This is tried for every permitted length, and the one with the least cost per
+word that it really holds is taken, after shrinking to the shortest that holds its contents.
 """
 
 from __future__ import annotations
@@ -48,33 +47,45 @@ def best_fit(lengths: np.ndarray, costs: dict[int, float]) -> tuple[np.ndarray,
     ``lengths`` lie between 1 and the longest permitted length.
     """
     permitted = sorted(costs)
-    order = np.argsort(-lengths, kind="stable")
+    by_length = np.argsort(lengths, kind="stable")
+    left = np.bincount(lengths).tolist()
+    ends = np.cumsum(left).tolist()
+    # Bit n is set while pieces of n words are left.
+    waiting = sum(1 << n for n, k in enumerate(left) if k)
+
+    def filling(room: int) -> list[tuple[int, int]]:
+        """Lengths and numbers of the pieces that would fill ``room`` words."""
+        taken, fitting = [], waiting & ((2 << room) - 1)
+        while fitting:
+            n = fitting.bit_length() - 1
+            k = min(left[n], room // n)
+            taken.append((n, k))
+            room -= n * k
+            fitting &= (2 << min(room, n - 1)) - 1
+        return taken
+
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    capacity, used = [], []
-    # Open sequences by free room; bit r of ``rooms`` is set when some have r words free.
-    free: dict[int, list[int]] = {}
-    rooms, left = 0, int(lengths.sum())
-    for i in order:
-        n = int(lengths[i])
-        fitting = rooms >> n
-        if fitting:
-            room = n + (fitting & -fitting).bit_length() - 1
-            s = free[room].pop()
-            if not free[room]:
-                rooms ^= 1 << room
-        else:
-            room = min((c for c in permitted if c >= n), key=lambda c: costs[c] / min(c, left))
-            s = len(capacity)
-            capacity.append(room)
-            used.append(0)
-        sequence[i], offset[i] = s, used[s]
-        used[s] += n
-        left -= n
-        room -= n
-        if room:
-            free.setdefault(room, []).append(s)
-            rooms |= 1 << room
-    return sequence, offset, np.array(permitted)[np.searchsorted(permitted, used)]
+    sizes = []
+    while waiting:
+        options = []
+        for c in permitted:
+            if c >= waiting.bit_length() - 1:
+                taken = filling(c)
+                used = sum(n * k for n, k in taken)
+                size = next(p for p in permitted if p >= used)
+                options.append((costs[size] / used, size, taken))
+        _, size, taken = min(options)
+        used = 0
+        for n, k in taken:
+            own = by_length[ends[n] - k:ends[n]]
+            sequence[own], offset[own] = len(sizes), used + n * np.arange(k)
+            used += n * k
+            ends[n] -= k
+            left[n] -= k
+            if not left[n]:
+                waiting ^= 1 << n
+        sizes.append(size)
+    return sequence, offset, np.array(sizes, np.int64)
 
 
 def pack(docs: DataFrame, costs: dict[int, float] = SEQUENCE_COSTS, doc_id: str = "doc_id",

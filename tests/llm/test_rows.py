@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,16 @@ def test_packing_keeps_every_text(spark, docs):
         assert pieces[0]["sequence_length"] == min(c for c in costs if c >= used)
 
 
+def test_packing_of_nearly_equal_lengths():
+    lengths = np.random.default_rng(1).integers(290, 311, 5000)
+    sequence, offset, sizes = packing.best_fit(lengths, packing.SEQUENCE_COSTS)
+    places = sorted(zip(sequence, offset, lengths))
+    assert all(a + n == b if s == t else b == 0 for (s, a, n), (t, b, _) in zip(places, places[1:]))
+    assert (np.bincount(sequence, lengths) <= sizes).all()
+    # Sequences of 512 words would hold one piece each; longer ones hold several pieces.
+    assert sum(packing.SEQUENCE_COSTS[n] for n in sizes) < 1.25 * lengths.sum()
+
+
 def test_pieces_have_their_text(spark):
     # Made-up rows, some without an id and some that share one.
     docs = spark.createDataFrame([(1, "a b c  d\ne"), (2, "ü x"), (None, "no id"), (3, "same"), (3, "same"),
