@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import (leaks, licences, lines, neardup, packing, private, quality, rules, tokens,
-                           warc)
+from eventlake.llm import (audit, codebooks, leaks, licences, lines, minhash, neardup, packing, private,
+                           quality, rules, tokens, warc)
 from eventlake.llm.common import table
+from eventlake.session import staged
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -88,3 +89,24 @@ def private_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document: counts and places."""
     docs = table(spark, tables, "documents").select("doc_id", "text")
     return private.find_private(docs, private.fit_field(docs)).select("doc_id", "private.*")
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error and that of all with its label."""
+    vectors, width = codebooks.usable_vectors(table(spark, tables, "embeddings"), "embedding")
+    books = codebooks.learn_codebooks(vectors, width)
+    coded = staged(codebooks.encode(vectors.select("vec_id", "label", "vector"), books), "codes")
+    by_label = staged(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.alias("c").join(by_label.alias("l"), F.expr("c.label <=> l.label")).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks.digest(books)).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of application."""
+    failures = audit.find_failures(table(spark, tables, "documents"))
+    return audit.interactions(failures, table(spark, tables, "labels"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of near-duplicates of every document and whether it is the one to keep."""
+    return minhash.near_duplicates(table(spark, tables, "documents"))

@@ -24,7 +24,10 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 _CODES = mix(np.arange(256, dtype=np.uint64), 1)
-_PLACES = mix(np.arange(SHINGLE_WORDS, dtype=np.uint64), 2) | np.uint64(1)
+
+
+def _places(words: int) -> np.ndarray:
+    return mix(np.arange(words, dtype=np.uint64), 2) | np.uint64(1)
 
 
 def _word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,13 +48,14 @@ def _word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix(hashes), np.searchsorted(edges, at[starts], side="right") - 1
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text the sorted distinct hashes of its shingles.
+def shingle_sets(texts: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """For each text the sorted distinct hashes of its shingles of ``length`` words.
 
-    Words are runs of non-white-space, A-Z in lower case. A text of one to four words is
-    one shingle; NULL and texts without words have none. Equal shingles have equal
+    Words are runs of non-white-space, A-Z in lower case. A text of fewer words is one
+    shingle; NULL and texts without words have none. Equal shingles have equal
     64-bit hashes; different ones share a hash with a chance of about 1 in 2**64.
     """
+    places = _places(length)
     texts = texts.cast(pa.large_string()).fill_null("")
     sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]) \
         if len(texts) else np.zeros(0, np.int64)
@@ -63,16 +67,16 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         data = np.frombuffer(part.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]]
         words, owner = _word_hashes(data, edges - edges[0])
         limits = np.searchsorted(owner, np.arange(len(part) + 1))
-        full = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), np.uint64)
-        for k, factor in enumerate(_PLACES):
+        full = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+        for k, factor in enumerate(places):
             full += words[k:k + len(full)] * factor
         full = mix(full)
         for a, b in zip(limits[:-1], limits[1:]):
-            if b - a >= SHINGLE_WORDS:
-                found = np.sort(full[a:b - SHINGLE_WORDS + 1])
+            if b - a >= length:
+                found = np.sort(full[a:b - length + 1])
                 yield found[np.append(True, found[1:] != found[:-1])]
             elif b > a:
-                yield mix(np.array([(words[a:b] * _PLACES[:b - a]).sum()]), int(b - a))
+                yield mix(np.array([(words[a:b] * places[:b - a]).sum()]), int(b - a))
             else:
                 yield words[:0]
         first += len(part)
