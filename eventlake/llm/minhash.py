@@ -6,9 +6,10 @@ one permutation scatters the shingles over a circle and a second one, turned by
 step for each coordinate, orders them: two permutations give the whole signature.
 
 Coordinates are grouped in bands. Documents that agree in a whole band are candidates, and
-links are confirmed on the full sets. Of the documents that share a band value, each is
-first compared with one of them only; then pairs that this left in different components
-are compared as well. A pair with a similarity of exactly 0.8 shares no band with a chance
+links are confirmed on the full sets. Documents that share a band value are first compared
+with the one of them that has the smallest id. Pairs that this leaves in different
+components are compared if their differences from that document allow a link, so that
+large groups do not cost all their pairs and no link between components is lost. A pair with a similarity of exactly 0.8 shares no band with a chance
 of about 3 in 100,000, more similar pairs with a far smaller one.
 
 Odd rows: texts that are NULL or without words are linked with nothing. Rows that share an
@@ -37,6 +38,7 @@ PERCENT = 80
 BLOCK = 1000
 # A band value or set is frequent if it holds more than this share of all rows.
 FREQUENT = 1 / 1000
+_LAST = (1 << 63) - 1
 
 
 def _permuted(x: np.ndarray) -> np.ndarray:
@@ -104,53 +106,77 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> Dat
 
 def _texts(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One text of each class, found by the id and hash of its ``first`` row."""
-    wanted = classes.select("digest", F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("h"))
+    wanted = classes.select(F.col("v").alias("digest"), F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("h"))
     found = _hashed(docs).join(wanted, F.expr("doc_id <=> id and text_hash = h"))
     return found.groupBy("doc_id", "text_hash").agg(
         F.first("digest").alias("digest"), F.first("text").alias("text")).select("digest", "text")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with whether their full sets are similar enough to be ``linked``, how
+    many shingles they have in ``common``, and which of b are not in a (``new``)."""
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
+            linked, common, new = [], [], []
             for x, y in zip(shingle_sets(batch.column(2), SHINGLE),
                             shingle_sets(batch.column(3), SHINGLE)):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
+                new.append(np.setdiff1d(y, x, assume_unique=True).view(np.int64))
+                both = len(y) - len(new[-1])
+                common.append(both)
+                linked.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(common, pa.int64()),
+                 pa.array(new, pa.list_(pa.int64()))], ["a", "b", "linked", "common", "new"])
 
     joined = pairs.join(texts.select(F.col("digest").alias("a"), F.col("text").alias("x")), "a") \
         .join(texts.select(F.col("digest").alias("b"), F.col("text").alias("y")), "b")
-    return joined.select("a", "b", "x", "y").mapInArrow(linked, "a binary, b binary")
+    return joined.select("a", "b", "x", "y").mapInArrow(
+        compared, "a binary, b binary, linked boolean, common long, new array<long>")
+
 
+def _led(members: DataFrame, total: int) -> DataFrame:
+    """Each member of a group (``key``, ``v``, ``id``) with the group's first one: (a, b).
 
-def _size_fits(a: str, b: str) -> F.Column:
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+    The row with the smallest id comes first; it is likely the original of its copies.
+    """
+    at = F.struct(F.coalesce("id", F.lit(_LAST)), F.col("v").alias("v"))
+    groups = staged(members.groupBy("key").agg(F.count("*").alias("n"), F.min(at)["v"].alias("a"))
+                    .where("n > 1"), "groups")
+    return join_groups(members, groups, "key", total).where("a <> v") \
+        .select("a", F.col("v").alias("b")).distinct()
 
 
-def _across(members: DataFrame, total: int) -> DataFrame:
-    """Pairs (a, b) of members of one band value that lie in different components.
+def _across(members: DataFrame, total: int, may_link: str) -> DataFrame:
+    """Pairs (a, b) within a group that lie in different components and fulfil ``may_link``.
 
-    ``members`` has columns band, v, n_shingles and label. Only members outside the
-    component of the band's first one are compared with all others, block by block.
+    ``members`` has columns key, v, label and a struct ``at``, which the condition sees as
+    ``x`` and ``y``. Members outside one of the group's components are compared with all
+    others, block by block, so that no task holds all pairs of a large group.
     """
-    bands = staged(members.groupBy("band").agg(
+    groups = staged(members.groupBy("key").agg(
         F.count("*").alias("n"), F.min("label").alias("main"), F.max("label").alias("last"))
-        .where("main <> last").drop("last"), "mixed")
-    mixed = staged(join_groups(members, bands.withColumn("size", F.col("n")), "band", total), "members")
+        .where("main <> last").select("key", "n", "main", F.col("n").alias("size")), "mixed")
+    mixed = staged(join_groups(members, groups, "key", total), "members")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     left = mixed.where("label <> main").select(
-        "band", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("v").alias("a"),
-        F.col("n_shingles").alias("n_a"), F.col("label").alias("l_a"))
-    right = mixed.select("band", F.pmod(F.xxhash64("v"), blocks).cast("int").alias("block"),
-                         F.col("v").alias("b"), F.col("n_shingles").alias("n_b"),
-                         F.col("label").alias("l_b"))
-    return left.join(right, ["band", "block"]).where((F.col("l_a") != F.col("l_b")) & _size_fits("n_a", "n_b")) \
+        "key", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("v").alias("a"),
+        F.col("label").alias("l_a"), F.col("at").alias("x"))
+    right = mixed.select(
+        "key", F.pmod(F.xxhash64("v"), blocks).cast("int").alias("block"), F.col("v").alias("b"),
+        F.col("label").alias("l_b"), F.col("at").alias("y"))
+    return left.join(right, ["key", "block"]).where((F.col("l_a") != F.col("l_b")) & F.expr(may_link)) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+# Two documents with the same first lead are compared among the documents of that one only.
+_HERE = "(x.first <> y.first or x.first = x.lead)"
+# Sets of these sizes can be similar enough.
+_SIZES = f"{_HERE} and 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"
+# Sets that share only shingles of a third one can be, by how many they share with it.
+_THROUGH_LEAD = f"""{_HERE} and 100 * least(x.common, y.common)
+    >= {PERCENT} * (x.n + y.n - least(x.common, y.common))"""
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -166,23 +192,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "classes")
     total = classes.count() * BANDS
 
-    members = classes.select(F.explode("bands").alias("band"), F.col("digest").alias("v"), "n_shingles")
-    shared = staged(members.groupBy("band").agg(
-        F.count("*").alias("n"), F.min(F.struct("v", "n_shingles")).alias("lead")).where("n > 1"), "bands")
-    met = staged(join_groups(members, shared, "band", total), "met")
-    # Each member meets the first lead among those of its bands.
-    pairs = met.where((F.col("lead.v") < F.col("v")) & _size_fits("lead.n_shingles", "n_shingles")) \
-        .groupBy(F.col("v").alias("b")).agg(F.min("lead.v").alias("a")).select("a", "b")
-    found = met.select("v").distinct()
-    texts = staged(_texts(docs, classes.join(found, F.col("digest") == F.col("v"), "left_semi")), "texts")
-    links = staged(_confirmed(pairs, texts), "links")
-    parts = connected_components(found,
-                                 links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-
-    others = _across(met.select("band", "v", "n_shingles").join(parts, "v"), total)
-    links = links.union(staged(_confirmed(others, texts), "links"))
-    parts = connected_components(found,
-                                 links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    members = classes.select(F.explode("bands").alias("key"), F.col("digest").alias("v"),
+                             F.col("component_id").alias("id"))
+    pairs = staged(_led(members, total), "pairs")
+    found = staged(pairs.select(F.explode(F.array("a", "b")).alias("v")).distinct(), "found")
+    sizes = classes.select(F.col("digest").alias("v"), "n_shingles", F.col("component_id").alias("id"), "first") \
+        .join(found, "v", "left_semi")
+    texts = staged(_texts(docs, sizes), "texts")
+    stars = staged(_compared(pairs, texts), "stars")
+
+    def components(links: DataFrame) -> DataFrame:
+        return connected_components(found, links.where("linked").select(
+            F.col("a").alias("src"), F.col("b").alias("dst")))
+
+    # Two documents with one lead that are still apart are similar only if they share
+    # shingles that the lead lacks, or nearly all others.
+    led = stars.select(F.col("a").alias("lead"), F.col("b").alias("v"), "common", "new") \
+        .join(sizes.select("v", "id", F.col("n_shingles").alias("n")), "v")
+    leads = sizes.select(F.col("v").alias("lead"), F.coalesce("id", F.lit(_LAST)).alias("lead_id"))
+    first = led.join(leads, "lead").groupBy("v").agg(F.min(F.struct("lead_id", "lead"))["lead"].alias("first"))
+    mixed = led.join(components(stars), "v").join(first, "v").withColumn(
+        "at", F.struct("n", "common", "lead", "first"))
+    several = mixed.groupBy("lead").agg(F.min("label").alias("x"), F.max("label").alias("y")) \
+        .where("x <> y").select("lead")
+    mixed = staged(mixed.join(several, "lead", "left_semi"), "led")
+    new = mixed.select(F.explode("new").alias("new"), "lead", "v", "id", "at") \
+        .select(F.xxhash64("lead", "new").alias("key"), "v", "id", "at")
+    links = stars.select("a", "b", "linked").union(
+        staged(_compared(_led(new, total), texts), "links").select("a", "b", "linked"))
+    parts = components(links)
+    rest = _across(new.join(parts, "v"), total, _SIZES).union(_across(
+        mixed.where(f"100 * common >= {PERCENT} * n").select(F.xxhash64("lead").alias("key"), "v", "at")
+        .join(parts, "v"), total, _THROUGH_LEAD)).distinct()
+    parts = components(links.union(staged(_compared(rest, texts), "links").select("a", "b", "linked")))
 
     # Only classes with links need another id than their own smallest one.
     labelled = classes.select(F.col("digest").alias("v"), "component_id").join(parts, "v")
