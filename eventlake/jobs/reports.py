@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.feeds import AUTH, LISTEN, PAGE_VIEW, STATUS_CHANGE
 from eventlake.jobs.common import RECORD_COLUMNS, all_bronze, bronze
-from eventlake.plans import activity, listening, sessions, users
+from eventlake.plans import activity, concurrency, listening, sessions, users
 
 
 def _listens(spark: SparkSession, tables: str) -> DataFrame:
@@ -169,3 +169,8 @@ def upgrade_funnel_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Sessions that viewed Upgrade per date and the share that submitted an upgrade."""
     return activity.upgrade_funnel_daily(bronze(spark, tables, PAGE_VIEW),
                                          bronze(spark, tables, STATUS_CHANGE))
+
+
+def peak_concurrent_plays(spark: SparkSession, tables: str) -> DataFrame:
+    """Highest number of songs playing at the same moment in each hour."""
+    return concurrency.peak_concurrent_plays(bronze(spark, tables, LISTEN))

@@ -25,13 +25,18 @@ from eventlake.feeds import (
     PAGE_VIEW,
     STATUS_CHANGE,
     Feed,
+    struct,
 )
+from eventlake.functions import decode_payload, payload_text
 from eventlake.jobs.common import messages, table_path
 from eventlake.operators.decode import to_bronze
 from eventlake.operators.maintenance import compact_hours
 from eventlake.plans.activity import bronze_completeness
-from eventlake.session import new_run_dir
+from eventlake.session import new_run_dir, staged
 from eventlake.sources import read_topic_files, stage_topic_files
+from eventlake.plans.users import CANCELLATION
+from eventlake.storage import file_system
+from eventlake.streaming.erasure import LiveTable, erase_users, superseded
 from eventlake.streaming.pipelines import bronze_path, ingest, ingest_all, read_bronze
 from eventlake.streaming.sinks import (
     DRAIN,
@@ -41,19 +46,12 @@ from eventlake.streaming.sinks import (
     read_export,
     write_batches,
 )
+from eventlake.streaming.versions import versions_path
 
-LANDING_FILES = 8
-
-
-def land(spark: SparkSession, tables: str, topic: str, run: str, files: int = LANDING_FILES,
-         slices: int = 1) -> str:
-    """Replay a topic archive into a landing folder; returns the folder.
-
-    ``slices`` > 1 writes consecutive arrival intervals one after another, for
-    readers that must see records in arrival order across micro-batches.
-    """
+def land(spark: SparkSession, tables: str, topic: str, run: str, files: int | None = None) -> str:
+    """Replay a topic archive into a landing folder in arrival order; returns the folder."""
     folder = f"{run}/landing/{topic}"
-    stage_topic_files(messages(spark, tables, topic), folder, files, slices)
+    stage_topic_files(messages(spark, tables, topic), folder, files)
     return folder
 
 
@@ -234,3 +232,24 @@ def live_ingest_launch(spark: SparkSession, tables: str) -> DataFrame:
         F.lit(feed.folder).alias("sink"), F.lit(feed.topic).alias("checkpoint"),
         F.count("*").alias("rows")) for feed in live.LIVE_FEEDS]
     return reduce(DataFrame.unionByName, counts)
+
+
+def cancelled_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Users who confirmed a cancellation, also those whose id needs 64 bits."""
+    event = decode_payload(payload_text("value"), struct([("page", "string"), ("userId", "bigint")]))
+    return messages(spark, tables, STATUS_CHANGE.topic).select(event.alias("e")).select("e.*") \
+        .where(F.col("page") == CANCELLATION).select("userId")
+
+
+def user_data_erasure(spark: SparkSession, tables: str, users: DataFrame | None = None) -> DataFrame:
+    """The four bronze tables without the users who cancelled; rows kept and erased per date."""
+    run = new_run_dir(spark, "erasure")
+    live_tables = [LiveTable(feed, path, versions_path(f"{run}/bronze", feed.folder))
+                   for feed, path in ingest_everything(spark, tables, run).items()]
+    account = staged(erase_users(spark, live_tables, cancelled_users(spark, tables) if users is None else users),
+                     "account")
+    for table in live_tables:  # written by this run
+        fs = file_system(spark, run)
+        for path in superseded(spark, table):
+            fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True)
+    return account

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.feeds import LISTEN
+from eventlake.feeds import AUTH, LISTEN, Feed
 from eventlake.jobs.common import bronze
 from eventlake.jobs.streams import archived, land
 from eventlake.operators.decode import decode, to_bronze
 from eventlake.session import new_run_dir
 from eventlake.sources import read_topic_files
+from eventlake.storage import list_names
+from eventlake.streaming.matching import first_plays, match_plays, unmatched_from_state
 from eventlake.streaming.sinks import DRAIN, batch_writer
 from eventlake.streaming.windows import (
     ahead,
@@ -23,6 +25,8 @@ from eventlake.streaming.windows import (
     artist_plays_from_state,
     final_windows,
     minute_counts,
+    not_late,
+    on_time,
     user_activity_from_state,
     write_windows,
 )
@@ -30,12 +34,19 @@ from eventlake.streaming.windows import (
 IDENTITY = ["userId", "sessionId", "itemInSession", "ts"]
 
 
-def _listen_stream(spark: SparkSession, tables: str, run: str, files: int = 8,
-                   per_batch: int = 2) -> DataFrame:
-    # Arrival order across micro-batches matters for watermarks and first arrivals.
-    source = read_topic_files(spark, land(spark, tables, LISTEN.topic, run, files, slices=files),
-                              maxFilesPerTrigger=str(per_batch))
-    return to_bronze(source, LISTEN, keep=("partition", "offset", "timestamp"))
+def _in_order(spark: SparkSession, tables: str, feed: Feed, run: str) -> DataFrame:
+    """A feed's rows streamed in order of arrival, a quarter of the archive per micro-batch.
+
+    The order matters for watermarks and first arrivals.
+    """
+    folder = land(spark, tables, feed.topic, run)
+    files = [n for n in list_names(spark, folder) if n.startswith("part-")]
+    source = read_topic_files(spark, folder, maxFilesPerTrigger=str(-(-len(files) // 4)))
+    return to_bronze(source, feed, keep=("partition", "offset", "timestamp"))
+
+
+def _listen_stream(spark: SparkSession, tables: str, run: str) -> DataFrame:
+    return _in_order(spark, tables, LISTEN, run)
 
 
 def _ahead(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,6 +76,21 @@ def artist_plays_sliding_stream(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("window_start", "artist").agg(F.sum("plays").alias("plays"))
 
 
+def signin_to_play_stream(spark: SparkSession, tables: str, limit: str = "1 hour") -> DataFrame:
+    """Each successful sign-in with the first song played within ``limit`` after it."""
+    run = new_run_dir(spark, "signins")
+    pairs = match_plays(on_time(_in_order(spark, tables, AUTH, run)),
+                        on_time(_in_order(spark, tables, LISTEN, run)), limit)
+    write_windows(pairs, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    found = spark.read.schema(pairs.schema).parquet(f"{run}/out") \
+        .unionByName(unmatched_from_state(spark, f"{run}/checkpoint"))
+    # Rows dated well after their arrival stay out of the stream and are matched here.
+    feeds = [not_late(bronze(spark, tables, feed, keep=("timestamp",))) for feed in (AUTH, LISTEN)]
+    signins, plays = feeds
+    return first_plays(found.unionByName(match_plays(ahead(signins), plays, limit))
+                       .unionByName(match_plays(signins, ahead(plays), limit)))
+
+
 def streaming_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Listens with one row per event identity, first arrival kept."""
     run = new_run_dir(spark, "dedup")

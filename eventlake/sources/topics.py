@@ -24,6 +24,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from eventlake.storage import file_system, list_children
+
 ENVELOPE = StructType([
     StructField("key", BinaryType(), True),
     StructField("value", BinaryType(), True),
@@ -87,35 +89,26 @@ def read_topic_files(spark: SparkSession, path: str, **options: str) -> DataFram
     return reader.parquet(path)
 
 
-def stage_topic_files(records: DataFrame, folder: str, files: int = 8, slices: int = 1) -> None:
+def stage_topic_files(records: DataFrame, folder: str, files: int | None = None) -> None:
     """Append records to a landing folder as Parquet files, in arrival order.
 
-    Records are range-partitioned by (timestamp, partition, offset), so each file
-    holds one arrival interval. With ``slices`` > 1 the records are cut into that
-    many consecutive arrival intervals written one after another: the file stream
-    source takes new files in modification-time order, so a reader limited by
-    ``maxFilesPerTrigger`` then sees them exactly like a topic replayed in order.
-    Appending again adds newer files without touching older ones.
+    Records are range-partitioned by (timestamp, partition, offset), so each file holds one
+    arrival interval; by default there are as many files as the archive has scan splits, and
+    at least eight. The file stream source takes new files by modification time. Files are
+    written at once by many tasks, so their times are set in the order of their intervals
+    afterwards: a reader limited by ``maxFilesPerTrigger`` then sees the records like a topic
+    replayed in order. Appending again adds newer files.
     """
-    def write(part: DataFrame, n: int) -> None:
-        # One file needs no range sampling: gather it into one partition and sort.
-        spread = part.repartition(1) if n == 1 else \
-            part.repartitionByRange(n, "timestamp", "partition", "offset")
-        (spread.sortWithinPartitions("timestamp", "partition", "offset")
-            .write.mode("append").parquet(folder))
-
-    if slices <= 1:
-        write(records, files)
-        return
-    micros = F.unix_micros("timestamp")
-    cuts = records.select(micros.alias("t")).approxQuantile(
-        "t", [i / slices for i in range(1, slices)], 0.0001)
-    bounds = [None, *sorted(set(cuts)), None]
-    per_slice = max(1, files // slices)
-    for lo, hi in zip(bounds, bounds[1:]):
-        part = records
-        if lo is not None:
-            part = part.filter(micros >= F.lit(int(lo)))
-        if hi is not None:
-            part = part.filter(micros < F.lit(int(hi)))
-        write(part, per_slice)
+    spark = records.sparkSession
+    earlier = {s.getPath().getName(): s.getModificationTime() for s in list_children(spark, folder)}
+    files = files or max(8, records.rdd.getNumPartitions())
+    # One file needs no range sampling: gather it into one partition and sort.
+    spread = records.repartition(1) if files == 1 else \
+        records.repartitionByRange(files, "timestamp", "partition", "offset")
+    (spread.sortWithinPartitions("timestamp", "partition", "offset")
+        .write.mode("append").parquet(folder))
+    written = sorted((s for s in list_children(spark, folder) if s.getPath().getName() not in earlier),
+                     key=lambda s: s.getPath().getName())  # part-00000, part-00001, ...
+    start = max([*earlier.values(), *(s.getModificationTime() - len(written) for s in written)], default=0)
+    for i, status in enumerate(written, 1):
+        file_system(spark, folder).setTimes(status.getPath(), start + i, -1)

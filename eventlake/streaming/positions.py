@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.sources import read_messages
-from eventlake.streaming.storage import list_names
+from eventlake.storage import list_names
 
 
 def record_start_positions(spark: SparkSession, landing: str, positions: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.decode import cluster_by_hour
-from eventlake.streaming.storage import list_names
+from eventlake.storage import list_names
 
 ONE_MINUTE = {"processingTime": "1 minute"}
 DRAIN = {"availableNow": True}

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.functions import floor_time
 from eventlake.operators.maintenance import date_folders
 from eventlake.streaming.sinks import DRAIN, guard_checkpoint
-from eventlake.streaming.storage import list_names
+from eventlake.storage import list_names
 
 LATE_LIMIT = "4 days"
 AHEAD_LIMIT = "1 hour"
@@ -31,6 +31,20 @@ def on_time(rows: DataFrame, limit: str = LATE_LIMIT) -> DataFrame:
         F.col("timestamp") + F.expr(f"INTERVAL {AHEAD_LIMIT}")))
 
 
+def not_late(rows: DataFrame, limit: str = LATE_LIMIT) -> DataFrame:
+    """Rows with an event time at most ``limit`` before their arrival, or after it."""
+    return rows.filter(F.col("event_time") >= F.col("timestamp") - F.expr(f"INTERVAL {limit}"))
+
+
+def watermarked(rows: DataFrame, column: str = "event_time", limit: str = LATE_LIMIT) -> DataFrame:
+    """Rows of ``on_time`` with a watermark that none of them falls behind.
+
+    The newest event may be dated ``AHEAD_LIMIT`` after its arrival and the next row be
+    ``limit`` late, so the watermark trails by both.
+    """
+    return rows.withWatermark(column, f"{limit} {AHEAD_LIMIT}")
+
+
 def ahead(rows: DataFrame, limit: str = AHEAD_LIMIT) -> DataFrame:
     """Rows dated more than ``limit`` after their arrival, as by a wrong clock.
 
@@ -73,7 +87,7 @@ def hourly_user_activity(rows: DataFrame, late_limit: str = LATE_LIMIT) -> DataF
     passes the window; ``hourly_active_users`` finishes the distinct count.
     ``user_activity_from_state`` reads the windows still open.
     """
-    return count_user_hours(on_time(rows, late_limit).withWatermark("event_time", late_limit))
+    return count_user_hours(watermarked(on_time(rows, late_limit), limit=late_limit))
 
 
 def count_user_hours(rows: DataFrame) -> DataFrame:
@@ -106,7 +120,7 @@ def hourly_active_users(per_user: DataFrame) -> DataFrame:
 
 def artist_plays_sliding(rows: DataFrame, late_limit: str = LATE_LIMIT) -> DataFrame:
     """Plays per artist in one-hour windows sliding every fifteen minutes (streaming)."""
-    return count_artist_hours(on_time(rows, late_limit).withWatermark("event_time", late_limit))
+    return count_artist_hours(watermarked(on_time(rows, late_limit), limit=late_limit))
 
 
 def count_artist_hours(rows: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def test_all_feeds_rerun_adds_nothing_and_folder_is_configurable(spark):
 
     assert once() == {t: 3 for t in FEEDS}
     assert once() == {t: 3 for t in FEEDS}  # same checkpoints: nothing added
-    from eventlake.streaming.storage import list_names
+    from eventlake.storage import list_names
     assert "page_view_event" in list_names(spark, f"{run}/b")
 
 
