@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -97,10 +98,9 @@ def _edges(text: str, tokens: list[tuple[int, int]]) -> tuple[np.ndarray, np.nda
 
 def _labels(tokens: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
     labels = np.zeros(len(tokens), int)
+    begins, ends = [a for a, _ in tokens], [b for _, b in tokens]
     for kind, start, end in spans:
-        for i, (a, b) in enumerate(tokens):
-            if a < end and start < b:
-                labels[i] = 1 + KINDS.index(kind)
+        labels[bisect_right(ends, start):bisect_left(begins, end)] = 1 + KINDS.index(kind)
     return labels
 
 
@@ -154,11 +154,15 @@ class SkipChainField:
 def fit_field(docs: DataFrame, sample: int = 2000, max_chars: int = 20000) -> SkipChainField:
     """Fit piece by piece: a softmax regression per token, and label pairs by their frequency.
 
-    The examples are at most ``sample`` texts with a digit or @ of up to ``max_chars``
-    characters, first in hash order; their labels are what the patterns find.
+    The examples are at most ``sample`` different texts with a digit or @ of up to
+    ``max_chars`` characters, first in hash order; their labels are what the patterns find.
+    Hashes are compared first, so that only these texts leave their tasks.
     """
-    rows = docs.select("text").where(F.length("text") <= max_chars).where(F.col("text").rlike("[0-9@]")) \
-        .orderBy(F.xxhash64("text")).limit(sample).collect()
+    texts = docs.select(F.xxhash64("text").alias("hash"), "text").where(F.length("text") <= max_chars) \
+        .where(F.col("text").rlike("[0-9@]"))
+    last = texts.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    rows = texts.where(F.col("hash") <= last).groupBy("hash").agg(F.first("text").alias("text")) \
+        .orderBy("hash").select("text").collect() if last is not None else []
     x, y, n = [np.zeros((0, len(_features("0"))))], [np.zeros(0, int)], len(KINDS) + 1
     pairs = np.full((2, n, n), 0.5)
     for (text,) in rows:

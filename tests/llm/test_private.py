@@ -60,3 +60,10 @@ def test_equal_tokens_far_apart_agree():
     field = private.SkipChainField(weights, np.zeros((n, n)), 9 * np.eye(n))
     text = "+15550109999 " + "word " * 50 + "15550109999 " + "word " * 50 + "987654321"
     assert field.spans(text, [("phone", 0, 12)]) == [("phone", 263, 274)]
+
+
+def test_labels_of_very_many_spans():
+    text = " ".join(f"user{i}@example.org" for i in range(100_000))  # made-up addresses
+    tokens, spans = private._tokens(text), private.pattern_spans(text)
+    assert len(spans) == 100_000 and private._labels(tokens, spans).all()
+    assert private._labels([(0, 3), (4, 6), (6, 9)], [("ip", 3, 7)]).tolist() == [0, 2, 2]
