@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import words_of
+from eventlake.llm.common import own_prefix, words_of
 from eventlake.session import staged
 
 SHINGLE_WORDS = 5
@@ -70,6 +70,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> D
 def without_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
     """The rows of ``docs`` whose text contains no item."""
     leaks = staged(find_leaks(docs, items, containment).select("doc_id", "text_hash").distinct(), "leaks")
-    bad = leaks.select(F.col("doc_id").alias("_leak_id"), F.col("text_hash").alias("_leak_hash"))
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_leak_id"))
-                     & (F.xxhash64("text") == F.col("_leak_hash")), "left_anti")
+    own = own_prefix(docs)
+    bad = leaks.select(F.col("doc_id").alias(f"{own}id"), F.col("text_hash").alias(f"{own}hash"))
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col(f"{own}id"))
+                     & (F.xxhash64("text") == F.col(f"{own}hash")), "left_anti")

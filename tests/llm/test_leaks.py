@@ -38,3 +38,10 @@ def test_pairs_equal_set_arithmetic(spark):
     left = [r["doc_id"] for r in without_leaks(table, bench).collect()]
     assert sorted(left) == sorted(d for d, _ in docs if d not in {x for x, _ in want})
     assert find_leaks(table.limit(0), bench).count() == find_leaks(table, bench.limit(0)).count() == 0
+
+
+def test_clashing_column_names(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six", "x", 2)],
+                                 "doc_id long, text string, _leak_id string, _leak_hash long")
+    items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    assert without_leaks(docs, items).count() == 0
