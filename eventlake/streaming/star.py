@@ -33,22 +33,20 @@ def _hash(columns: list[str], attempt: int) -> F.Column:
 def add_members(spark: SparkSession, rows: DataFrame, columns: list[str], id_column: str, path: str) -> DataFrame:
     """Add the distinct ``columns`` of ``rows`` that the table at ``path`` lacks; returns the table."""
     schema = rows.select(F.lit(0).cast("long").alias(id_column), *columns).schema
-    new, attempt = rows.select(*columns).distinct(), 0
+    new, attempt, old = staged(rows.select(*columns).distinct(), "new"), 0, None
     while True:
-        exists = bool(list_names(spark, path))
-        if exists:
+        if list_names(spark, path):
             old = spark.read.schema(schema).parquet(path)
-            new = new.join(old, null_safe_match(new, old, columns), "left_anti")
+            # Staged, since one plan must not read the table before and after it grows.
+            new = staged(new.join(old, null_safe_match(new, old, columns), "left_anti"), "new")
+            if new.isEmpty():
+                return old
         proposed = new.withColumn(id_column, _hash(columns, attempt))
-        if exists:
+        if old is not None:
             proposed = proposed.join(old.select(id_column), id_column, "left_anti")
-        # Of rows with the same hash the smallest takes it.
+        # Of rows with the same hash the smallest takes it; the others get another hash.
         first = proposed.groupBy(id_column).agg(F.min(F.struct(*columns)).alias("m")).select(id_column, "m.*")
         staged(first, "members").write.mode("append").parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-        new = new.join(table, null_safe_match(new, table, columns), "left_anti")
-        if new.isEmpty():
-            return table
         attempt += 1
 
 
