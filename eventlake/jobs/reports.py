@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.feeds import AUTH, LISTEN, PAGE_VIEW, STATUS_CHANGE
 from eventlake.jobs.common import RECORD_COLUMNS, all_bronze, bronze
-from eventlake.plans import activity, concurrency, listening, sessions, users
+from eventlake.plans import (activity, concurrency, cube, guests, listening, revenue, sessions, skips,
+                             users)
 
 
 def _listens(spark: SparkSession, tables: str) -> DataFrame:
@@ -174,3 +175,24 @@ def upgrade_funnel_daily(spark: SparkSession, tables: str) -> DataFrame:
 def peak_concurrent_plays(spark: SparkSession, tables: str) -> DataFrame:
     """Highest number of songs playing at the same moment in each hour."""
     return concurrency.peak_concurrent_plays(bronze(spark, tables, LISTEN))
+
+
+def artist_payouts(spark: SparkSession, tables: str) -> DataFrame:
+    """Paying users' monthly fees shared among the artists they played, exact to the cent."""
+    return revenue.artist_payouts(_unique_listens(spark, tables))
+
+
+def song_skip_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of plays that listeners cut short, per song."""
+    return skips.song_skip_rates(_unique_listens(spark, tables))
+
+
+def listening_report_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Listening totals for every choice of date, state, gender and level."""
+    return cube.listening_report_cube(_unique_listens(spark, tables))
+
+
+def guest_session_matching(spark: SparkSession, tables: str) -> DataFrame:
+    """Every session with its user, for guests the one known from the same device."""
+    return guests.guest_session_matching(*(bronze(spark, tables, feed)
+                                           for feed in (PAGE_VIEW, LISTEN, AUTH, STATUS_CHANGE)))
