@@ -1,61 +1,51 @@
 """Licence notices in documents, in DataFrame operations and Spark's own learning library.
 
-Every paragraph (line) is classified by a logistic regression over its words and word
-pairs. Its classes are licence families and "none". A paragraph that is unlikely to be none
-is an unknown licence if its best family is not likely enough. A
-family is confirmed by comparing the paragraph with the family's notices.
+Every paragraph is classified by a logistic regression over its words and word pairs. Its
+classes are licence families, "unknown" for other licences, and "none". Examples kept out of
+the fit, among them names of licences that the fit never saw, calibrate two decisions: is
+the paragraph a notice, and is it of the likeliest family or of an unknown licence. A family
+is confirmed by comparing the paragraph with the family's names and passages.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.licence_texts import (AMBIGUOUS, NAMES, NAMESAKES, ORDINARY, OTHER_NAMES, OTHER_PASSAGES, PASSAGES,
+                                         PHRASES, REMARKS)
 from eventlake.session import staged
 
-LIKELY = 0.6
-
-# Usual notices of licence families, as they stand in files under these licences, and their short names.
-NOTICES = {
-    "apache": ["Apache-2.0", "Apache License 2.0", "Licensed under the Apache License, Version 2.0.",
-               "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-               "except in compliance with the License."],
-    "bsd": ["BSD-3-Clause", "BSD-2-Clause", "BSD License",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-            "Use of this source code is governed by a BSD-style license."],
-    "cc": ["CC BY 4.0", "CC BY-SA 4.0", "CC BY-NC 4.0", "Creative Commons",
-           "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY 4.0.",
-           "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "gpl": ["GPL-3.0", "GPL-2.0", "GNU GPL v3", "GNU General Public License",
-            "This work is licensed under the GNU General Public License, version 3.",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the "
-            "GNU General Public License as published by the Free Software Foundation."],
-    "mit": ["MIT License", "MIT-Lizenz", "License: MIT", "Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
-    "mpl": ["MPL-2.0", "Mozilla Public License 2.0",
-            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-}
-# Notices of no listed family; they teach the model what an unknown licence looks like.
-OTHER_NOTICES = ["Licensed under the terms of the project's own license.", "All rights reserved under license.",
-                 "This file is distributed under a proprietary license agreement.",
-                 "See the LICENSE file for the license of this work.", "All rights reserved.",
-                 "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados.",
-                 "Copyright (c) 2020 the authors. All rights reserved.", "Copyright (c) 2020"]
-# Ordinary text with words that notices also have.
-ORDINARY = ["She asked for permission to leave the room early.", "Copyright law differs from country to country.",
-            "He lost his driving license last year.", "The city renewed the license of the restaurant.",
-            "Seats are reserved for members of the public.", "All of them have the same rights.",
-            "Er kam mit dem Zug und fuhr mit dem Rad.", "The students of MIT built a robot.",
-            "The new version of the software is free of charge.", "Version 3.0 of the program was released in May.",
-            "The general public may visit the source of the river.", "The work of the foundation is done."]
-FAMILIES = ["none", "unknown", *NOTICES]
+FAMILIES = ["none", "unknown", *NAMES]
+# A line of 40 characters or more that ends within a sentence goes on in the next line, if that
+# begins in lower case (behind comment marks).
+WRAPPED = r"\n(?<=[^\n]{39}[^\n.!?:;]\n)(?=[^\n\p{L}\p{N}]*\p{Ll})"
+
+
+@dataclass(frozen=True)
+class LicenceModel:
+    """The classifier with its words, and slope and offset of the two calibrated decisions."""
+
+    classifier: LogisticRegressionModel
+    grams: list[str]
+    notice: tuple[float, float]
+    family: tuple[float, float]
+
+
+def _paragraphs(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, WRAPPED, " "), "\n")
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    same = F.lower(text)
+    for other in ("licence", "licencia", "lizenz"):
+        same = F.replace(same, F.lit(other), F.lit("license"))
+    return F.array_remove(F.split(same, r"[^\p{L}\p{N}]+"), "")
 
 
 def _grams(words: Column) -> Column:
@@ -66,13 +56,9 @@ def _grams(words: Column) -> Column:
     return F.get(F.transform(F.array(words), grams), F.lit(0))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """``rows`` with the ``features`` of their ``grams``: which of those in the texts above they have."""
-    texts = [*sum(NOTICES.values(), []), *OTHER_NOTICES, *ORDINARY]
-    grams = rows.sparkSession.createDataFrame([(x,) for x in texts], "x string") \
-        .select(F.explode(_grams(_words(F.col("x")))).alias("g")).distinct().collect()
-    model = CountVectorizerModel.from_vocabulary(sorted(r["g"] for r in grams), "grams", "features")
-    return model.setBinary(True).transform(rows)
+def _with_features(rows: DataFrame, grams: list[str]) -> DataFrame:
+    """``rows`` with the ``features`` of their ``grams``: which of the model's they have."""
+    return CountVectorizerModel.from_vocabulary(grams, "grams", "features").setBinary(True).transform(rows)
 
 
 def _background(docs: DataFrame, count: int) -> list[str]:
@@ -81,64 +67,113 @@ def _background(docs: DataFrame, count: int) -> list[str]:
     Each counts once however often it occurs, so notices that many documents share are
     hardly among them.
     """
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("x")).where(F.length("x") <= 2000) \
+    lines = docs.select(F.explode(_paragraphs(F.col("text"))).alias("x")).where(F.length("x") <= 2000) \
         .withColumn("h", F.xxhash64("x"))
     last = lines.select("h").distinct().orderBy("h").limit(count).agg(F.max("h")).first()[0]
     return sorted(r["x"] for r in lines.where(F.col("h") <= last).select("x").distinct().collect())
 
 
-def fit_licences(docs: DataFrame, background: int = 2000) -> LogisticRegressionModel:
-    """Fit on the notices, whole and without their first or last words, and on paragraphs.
+def _examples() -> list[tuple[str, str, bool]]:
+    """Class and text of made notices and of ordinary text, and whether the fit leaves them out."""
+    rows = []
+    for family, names in [*NAMES.items(), ("unknown", OTHER_NAMES)]:
+        for i, name in enumerate(names):
+            for j, phrase in enumerate(PHRASES):
+                # Of other licences every third name is new to the fit.
+                held = i % 3 == 2 if family == "unknown" else j > 0 and (i + j) % 4 == 0
+                if name not in AMBIGUOUS or "icen" in phrase:
+                    rows.append((family, phrase.format(name), held))
+    rows += [(f, x, False) for f, texts in [*PASSAGES.items(), ("unknown", OTHER_PASSAGES)] for x in texts]
+    remarks = [r.format(n) for n in NAMESAKES for r in REMARKS] + ORDINARY
+    return rows + [("none", x, i % 4 == 3) for i, x in enumerate(remarks)]
 
-    ``background`` different paragraphs of ``docs`` and some ordinary text about rights and
-    permissions are the examples of "none". Paragraphs that are a known notice are left out.
-    """
-    spark = docs.sparkSession
-    known = [(float(FAMILIES.index(f)), n)
-             for f, texts in [*NOTICES.items(), ("unknown", OTHER_NOTICES)] for n in texts]
-    notices = spark.createDataFrame(known, "label double, text string")
-    words = notices.select("label", _words(F.col("text")).alias("words"))
-    # Short names lose their meaning with a word.
-    cuts = words.union(words.where(F.size("words") > 4).select("label", F.explode(F.array(
-        F.slice("words", F.lit(2), F.size("words")),
-        F.slice("words", F.lit(1), F.size("words") - 1)))))
-    plain = spark.createDataFrame([(0.0, x, 0.2) for x in _background(docs, background)]
-                                  + [(0.0, x, 1.0) for x in ORDINARY], "label double, text string, weight double") \
-        .select("label", _words(F.col("text")).alias("words"), "weight") \
-        .join(F.broadcast(words.select("words")), "words", "left_anti").select("label", "words", "weight")
-    rows = cuts.withColumn("weight", F.lit(1.0)).union(plain).withColumn("grams", _grams(F.col("words")))
-    rows = _with_features(rows)
-    # Written once, as every step of the fit reads the examples again.
-    examples = staged(rows.select("label", "features", "weight"), "examples").coalesce(1)
-    return LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60, weightCol="weight") \
-        .fit(examples)
+
+def _odds(p: Column) -> Column:
+    p = F.greatest(F.lit(1e-9), F.least(p, F.lit(1 - 1e-9)))
+    return F.ln(p / (1 - p))
 
 
-def find_licences(docs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Licence paragraphs: doc_id, ``line``, ``family``, ``probability``, ``likeness``, ``confirmed``.
+def _calibrated(p: Column, by: tuple[float, float]) -> Column:
+    return 1 / (1 + F.exp(-(by[0] * _odds(p) + by[1])))
 
-    ``likeness`` is the largest share of a family notice's words and word pairs that the
-    paragraph has; from a half on the family is confirmed. The model scores every
-    paragraph. NULL and empty texts have no licence paragraphs.
+
+def _calibrate(held: DataFrame, p: Column, true: Column, weight: float = 1.0) -> tuple[float, float]:
+    """Slope and offset that turn ``p`` into the chance that ``true`` holds; true rows count ``weight``."""
+    rows = held.select(array_to_vector(F.array(_odds(p))).alias("features"), true.cast("double").alias("label"),
+                       F.when(true, weight).otherwise(1.0).alias("weight"))
+    fitted = LogisticRegression(regParam=1e-3, standardization=False, weightCol="weight").fit(rows)
+    return float(fitted.coefficients[0]), float(fitted.intercept)
+
+
+def _scored(rows: DataFrame, classifier: LogisticRegressionModel) -> DataFrame:
+    """``rows`` with ``some``, the raw chance of any licence, ``best``, the likeliest family, and its ``share``."""
+    scored = classifier.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("p").transform(rows) \
+        .withColumn("p", vector_to_array("p"))
+    families = F.slice("p", 3, len(NAMES))
+    some = 1 - F.get("p", F.lit(0))
+    return scored.withColumns({
+        "some": some, "share": F.array_max(families) / F.greatest(some, F.lit(1e-12)),
+        "best": F.get(F.array(*map(F.lit, NAMES)), F.array_position(families, F.array_max(families)).cast("int") - 1)})
+
+
+def fit_licences(docs: DataFrame, background: int = 2000, rate: float = 0.01) -> LicenceModel:
+    """Fit on notices, ordinary text and ``background`` different paragraphs of ``docs``.
+
+    A quarter of each is left out of the fit and calibrates its decisions. Paragraphs that
+    are a known notice are left out of the background. ``rate`` is how many notices to expect
+    for each other paragraph.
+    """
+    spark = docs.sparkSession
+    made = _examples()
+    plain = [("none", x, i % 4 == 3) for i, x in enumerate(_background(docs, background))]
+    texts = spark.createDataFrame([(*x, True) for x in made] + [(*x, False) for x in plain],
+                                  "family string, text string, held boolean, made boolean") \
+        .withColumn("words", _words(F.col("text")))
+    notices = texts.where("made")
+    rows = notices.union(
+        texts.where("not made")
+        .join(F.broadcast(notices.where("family <> 'none'").select("words")), "words", "left_anti")
+        .select(texts.columns))
+    label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
+    # Written once, as every step of the fit reads the examples again.
+    rows = staged(rows.select("family", label.cast("double").alias("label"), "held", "made",
+                              _grams(F.col("words")).alias("grams")), "examples").coalesce(1)
+    grams = sorted(r["g"] for r in rows.where("made and not held").select(F.explode("grams").alias("g"))
+                   .distinct().collect())
+    features = _with_features(rows, grams)
+    classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=80).fit(features.where("not held"))
+    held = staged(_scored(features.where("held"), classifier).select("family", "some", "share", "best"), "held")
+    listed = held.where("family <> 'none'")
+    weight = rate * (held.count() - listed.count()) / listed.count()
+    return LicenceModel(classifier, grams, _calibrate(held, F.col("some"), F.col("family") != "none", weight),
+                        _calibrate(listed, F.col("share"), F.col("family") == F.col("best")))
+
+
+def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
+    """Licence notices: doc_id, ``paragraph``, ``text``, ``family``, ``probability``, ``likeness``, ``confirmed``.
+
+    A paragraph is a line, or several where a sentence is wrapped over lines; they are
+    counted from 0. ``likeness`` is the largest share of the words and word pairs of a
+    family's name or passage that the paragraph has; from a half on the family is confirmed.
+    The model scores every paragraph. NULL and empty texts have no licence paragraphs.
     """
     spark = docs.sparkSession
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "x"))
-    rows = lines.withColumn("grams", _grams(_words(F.col("x"))))
-    rows = _with_features(rows)
-    scored = model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("p").transform(rows) \
-        .withColumn("p", vector_to_array("p")).where((F.get("p", F.lit(0)) <= 0.5) & (F.size("grams") > 0))
+    rows = docs.select("doc_id", F.posexplode(_paragraphs(F.col("text"))).alias("paragraph", "text")) \
+        .withColumn("grams", _grams(_words(F.col("text"))))
+    notice = _calibrated(F.col("some"), model.notice)
+    found = _scored(_with_features(rows, model.grams), model.classifier).withColumn("notice", notice) \
+        .where((F.col("notice") >= 0.5) & (F.size("grams") > 0))
     # Written once, so that the few notices are looked at closely without another pass over all paragraphs.
-    scored = staged(scored.select("doc_id", "line", "grams", "p"), "notices")
-    families = F.slice("p", 3, len(NOTICES))
-    scored = scored.withColumn("best", F.array_max(families)).withColumn("none", F.get("p", F.lit(0))) \
-        .withColumn("family", F.when(F.col("best") < LIKELY, "unknown").otherwise(
-            F.get(F.array(*map(F.lit, NOTICES)), F.array_position(families, F.array_max(families)).cast("int") - 1)))
-    templates = spark.createDataFrame([(f, n) for f, t in NOTICES.items() for n in t], "family string, x string") \
+    found = staged(found.select("doc_id", "paragraph", "text", "grams", "notice", "best", "share"), "notices")
+    listed = _calibrated(F.col("share"), model.family)
+    found = found.withColumn("listed", listed) \
+        .withColumn("family", F.when(F.col("listed") >= 0.5, F.col("best")).otherwise("unknown"))
+    templates = spark.createDataFrame([(f, x) for f in NAMES for x in NAMES[f] + PASSAGES[f]], "family string, x string") \
         .select("family", _grams(_words(F.col("x"))).alias("g")) \
-        .groupBy("family").agg(F.collect_list("g").alias("notices"))
-    likeness = F.array_max(F.transform("notices", lambda g: F.size(F.array_intersect(g, F.col("grams")))
-                                       / F.size(F.array_distinct(g))))
-    return scored.join(F.broadcast(templates), "family", "left").select(
-        "doc_id", "line", "family", F.when(F.col("family") == "unknown", 1 - F.col("none"))
-        .otherwise(F.col("best")).alias("probability"), F.coalesce(likeness, F.lit(0.0)).alias("likeness"),
-        (F.coalesce(likeness, F.lit(0.0)) >= 0.5).alias("confirmed"))
+        .groupBy("family").agg(F.collect_list("g").alias("templates"))
+    likeness = F.coalesce(F.array_max(F.transform("templates", lambda g: F.size(F.array_intersect(g, F.col("grams")))
+                                                  / F.size(F.array_distinct(g)))), F.lit(0.0))
+    return found.join(F.broadcast(templates), "family", "left").select(
+        "doc_id", "paragraph", "text", "family",
+        (F.col("notice") * F.greatest(F.col("listed"), 1 - F.col("listed"))).alias("probability"),
+        likeness.alias("likeness"), (likeness >= 0.5).alias("confirmed"))

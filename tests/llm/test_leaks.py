@@ -10,11 +10,19 @@ def parts(text):
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} if w else set()
 
 
+def contains(text, item):
+    """Whether a text has four fifths of an item's shingles; items of 3 or 4 words must stand in it."""
+    words, sought = (text or "").lower().split(), (item or "").lower().split()
+    if 3 <= len(sought) < 5:
+        return any(words[i:i + len(sought)] == sought for i in range(len(words)))
+    return bool(sought) and 100 * len(parts(item) & parts(text)) >= 80 * len(parts(item))
+
+
 def test_pairs_equal_set_arithmetic(spark):
     # Made-up items of all sizes, planted whole or with changed words, and odd rows.
     rng = random.Random(3)
     word = lambda: f"w{rng.randrange(5000)}"
-    items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([1, 3, 5, 6, 9, 15, 30, 31, 40, 90, 300])]
+    items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([1, 2, 3, 4, 5, 6, 9, 15, 30, 31, 40, 90, 300])]
     items += [(90, None), (91, ""), (None, "x1 x2 x3 x4 x5 x6 x7")]
     docs = [(900, None), (901, ""), (902, items[1][1].upper()), (903, "a X1 x2 x3 x4 x5 x6 x7 b")]
     for i in range(150):
@@ -29,8 +37,9 @@ def test_pairs_equal_set_arithmetic(spark):
     want = set()
     for d, text in docs:
         for i, item in items:
-            if parts(item) and 100 * len(parts(item) & parts(text)) >= 80 * len(parts(item)):
+            if contains(text, item):
                 want.add((d, i))
+    assert {i for _, i in want} >= {2, 3}
     table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = [(r["doc_id"], r["item_id"]) for r in find_leaks(table, bench).collect()]

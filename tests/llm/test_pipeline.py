@@ -32,3 +32,10 @@ def test_packing_keeps_odd_rows(spark, small_tables):
 def test_run_packs_what_is_left(spark, small_tables):
     rows = corpus_pipeline.run(spark, small_tables).collect()
     assert rows and all(len(r["text"].split()) == r["n_words"] for r in rows if r["n_words"])
+
+
+def test_columns_named_like_helpers_stay(spark, small_tables):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet").selectExpr("*", "1 as _score", "'x' as _deleted")
+    for name in ("quality", "repeated lines"):
+        docs = dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables)
+        assert docs.where("_score = 1 and _deleted = 'x'").count() == docs.count() > 0
