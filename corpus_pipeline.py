@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in stages that can be resumed.
+"""From raw documents to packed training sequences, in stages.
 
 Each stage takes what the one before it wrote. Stages but the last return the columns of
 the ``documents`` table; the last returns a row per piece of text with its place in a
@@ -11,23 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm import leaks, lines, neardup, packing, quality
-from eventlake.llm.common import table
+from eventlake.llm.common import own_prefix, table
 from eventlake.session import new_run_dir, staged
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality score, learned from the labelled ones, does not reject."""
     model = quality.fit_quality(docs, table(spark, tables, "labels"))
-    return quality.score_quality(docs, model, score="_score").where("_score >= 0.3").drop("_score")
+    score = own_prefix(docs)
+    return quality.score_quality(docs, model, score=score).where(F.col(score) >= 0.3).drop(score)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, without passages of 50 words or more that occurred before."""
-    kept = lines.without_repeats(docs, deleted="_deleted")
+    deleted = own_prefix(docs)
+    kept = lines.without_repeats(docs, deleted=deleted)
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("_deleted") == 0, F.col("n_chars")).otherwise(
+        kept = kept.withColumn("n_chars", F.when(F.col(deleted) == 0, F.col("n_chars")).otherwise(
             F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return kept.drop("_deleted")
+    return kept.drop(deleted)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
