@@ -32,7 +32,7 @@ def song_transition_rank(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def churn_prediction(spark: SparkSession, tables: str) -> DataFrame:
-    """Churn risk per user from behaviour before cancelling (logistic regression)."""
+    """Risk of cancelling soon per active user, learned from past cancellations."""
     return models.churn_prediction(_listens(spark, tables), bronze(spark, tables, PAGE_VIEW),
                                    bronze(spark, tables, AUTH), bronze(spark, tables, STATUS_CHANGE))
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.feeds import AUTH, LISTEN, Feed
 from eventlake.jobs.common import bronze
 from eventlake.jobs.streams import archived, land
-from eventlake.operators.decode import decode, to_bronze
+from eventlake.operators.decode import to_bronze
 from eventlake.session import new_run_dir
 from eventlake.sources import read_topic_files
 from eventlake.storage import list_names
 from eventlake.streaming.matching import first_plays, match_plays, unmatched_from_state
+from eventlake.streaming.monitor import print_previews
 from eventlake.streaming.sinks import DRAIN, batch_writer
 from eventlake.streaming.windows import (
     ahead,
@@ -103,30 +106,25 @@ def streaming_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out).select(*LISTEN.bronze_schema.fieldNames())
 
 
-def _minute_report(spark: SparkSession, tables: str, preview: bool) -> DataFrame:
+def batch_row_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Records per one-minute batch of the listen feed."""
     run = new_run_dir(spark, "minute-batches")
-    source = archived(spark, tables, LISTEN.topic)
     out = f"{run}/counts"
     write = batch_writer(out)
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        show = (lambda d: decode(d, LISTEN).show(20, truncate=True)) if preview else None
-        write(minute_counts(batch, 20, show), batch_id)
-
-    (source.writeStream.foreachBatch(report).option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(**DRAIN).start().awaitTermination())
+    (archived(spark, tables, LISTEN.topic).writeStream
+        .foreachBatch(lambda batch, batch_id: write(minute_counts(batch), batch_id))
+        .option("checkpointLocation", f"{run}/checkpoint").trigger(**DRAIN).start().awaitTermination())
     counts = spark.read.schema("batch_minute timestamp, rows bigint").parquet(out)
     # A minute split across two replay batches is one live batch: add them up.
     return counts.groupBy("batch_minute").agg(F.sum("rows").alias("rows"))
 
 
-def batch_row_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Records per one-minute batch of the listen feed."""
-    return _minute_report(spark, tables, preview=False)
-
-
-def batch_preview(spark: SparkSession, tables: str) -> DataFrame:
-    """Preview size per one-minute listen batch (previews are printed)."""
-    counts = _minute_report(spark, tables, preview=True)
-    return counts.select("batch_minute", F.least(F.col("rows"), F.lit(20)).cast("int")
-                         .alias("preview_rows"))
+def batch_preview(spark: SparkSession, tables: str, rows: int = 20) -> DataFrame:
+    """Print up to ``rows`` listens of each one-minute batch; returns how many were shown. Writes no table."""
+    shown = Counter()
+    (archived(spark, tables, LISTEN.topic).writeStream
+        .foreachBatch(lambda batch, _: shown.update(print_previews(batch, LISTEN, rows)))
+        .option("checkpointLocation", f"{new_run_dir(spark, 'previews')}/checkpoint")
+        .trigger(**DRAIN).start().awaitTermination())
+    return spark.createDataFrame([(s, min(n, rows)) for s, n in shown.items()], "second bigint, preview_rows int") \
+        .select(F.timestamp_seconds("second").alias("batch_minute"), "preview_rows")

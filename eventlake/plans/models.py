@@ -23,50 +23,66 @@ CHURN_FEATURES = ["plays", "seconds", "sessions", "pages", "errors", "downgrades
                   "auth_failures", "paid_share", "active_days"]
 
 
-def churn_features(listens: DataFrame, page_views: DataFrame, auth: DataFrame,
-                   status_changes: DataFrame) -> DataFrame:
-    """Per-user behaviour before cancelling (or over all time), and the label."""
+DAY = 86400
+
+
+def churn_features(listens: DataFrame, page_views: DataFrame, auth: DataFrame, status_changes: DataFrame,
+                   cutoffs: list[int], lookback: int = 7, horizon: int = 3) -> DataFrame:
+    """What users did in the ``lookback`` days before each cutoff, and whether they cancelled soon after.
+
+    ``cutoffs`` are in epoch seconds. A row per cutoff and user active before it, without
+    those who had cancelled by then; ``label`` is 1 if the user cancelled in the ``horizon``
+    days from the cutoff on. Nothing after a cutoff enters its features.
+    """
     cancel = status_changes.filter((F.col("page") == CANCELLATION) & F.col("userId").isNotNull()) \
         .groupBy(F.col("userId").cast("bigint").alias("userId")) \
-        .agg(F.min("event_time").alias("cancelled_at"))
+        .agg(F.min(F.unix_seconds("event_time")).alias("cancelled_at"))
+    keys = ["userId", "cutoff"]
 
-    def before(df: DataFrame) -> DataFrame:
-        d = df.filter(F.col("userId").isNotNull() & F.col("event_time").isNotNull()) \
-            .withColumn("userId", F.col("userId").cast("bigint"))
-        # Cancelling users are few; only events before the cancellation count.
-        return d.join(cancel, "userId", "left").filter(
-            F.col("cancelled_at").isNull() | (F.col("event_time") < F.col("cancelled_at")))
+    def seen(df: DataFrame) -> DataFrame:
+        t = F.unix_seconds("event_time")
+        near = F.filter(F.array(*[F.lit(c).cast("bigint") for c in cutoffs]),
+                        lambda c: (t < c) & (t >= c - lookback * DAY))
+        return df.filter(F.col("userId").isNotNull()).withColumn("userId", F.col("userId").cast("bigint")) \
+            .withColumn("cutoff", F.explode(near))
 
-    play = before(listens).groupBy("userId").agg(
+    play = seen(listens).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("plays"), F.coalesce(F.sum("duration"), F.lit(0.0)).alias("seconds"),
         F.count_distinct("sessionId").alias("sessions"),
         F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
         F.count_distinct("date").alias("active_days"))
-    page = before(page_views).groupBy("userId").agg(
+    page = seen(page_views).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("status") >= 400, 1)).alias("errors"),
         F.count(F.when(F.col("page") == "Downgrade", 1)).alias("downgrades"))
-    fails = before(auth).groupBy("userId").agg(
-        F.count(F.when(~F.col("success"), 1)).alias("auth_failures"))
-    users = play.join(page, "userId", "full_outer").join(fails, "userId", "full_outer")
-    users = users.join(cancel, "userId", "left").withColumn(
-        "label", F.col("cancelled_at").isNotNull().cast("double"))
-    return users.fillna(0, subset=CHURN_FEATURES).drop("cancelled_at")
+    fails = seen(auth).groupBy(*keys).agg(F.count(F.when(~F.col("success"), 1)).alias("auth_failures"))
+    users = play.join(page, keys, "full_outer").join(fails, keys, "full_outer").join(cancel, "userId", "left")
+    soon = F.coalesce(F.col("cancelled_at") < F.col("cutoff") + horizon * DAY, F.lit(False))
+    return users.where("cancelled_at is null or cancelled_at >= cutoff") \
+        .withColumn("label", soon.cast("double")).drop("cancelled_at").fillna(0, subset=CHURN_FEATURES)
+
 
+def churn_prediction(listens: DataFrame, page_views: DataFrame, auth: DataFrame, status_changes: DataFrame,
+                     as_of: int | None = None, horizon: int = 3, snapshots: int = 3) -> DataFrame:
+    """Each active user's risk of cancelling in the ``horizon`` days after ``as_of`` (epoch seconds).
 
-def churn_prediction(listens, page_views, auth, status_changes) -> DataFrame:
-    """Logistic-regression churn risk per user, trained on past cancellations."""
-    data = churn_features(listens, page_views, auth, status_changes)
+    The regression learns from ``snapshots`` earlier cutoffs, ``horizon`` days apart, whose
+    outcome is known. Users who have cancelled are not scored. ``as_of`` is the time that
+    0.1 % of the page views exceed, unless given: a few are dated in the future.
+    """
+    if as_of is None:
+        as_of = page_views.agg(F.percentile_approx(F.unix_seconds("event_time"), 0.999, 100_000)).first()[0]
+    cutoffs = [as_of - k * horizon * DAY for k in range(snapshots + 1)]
+    # Written once: the fit reads its examples many times.
+    data = staged(churn_features(listens, page_views, auth, status_changes, cutoffs, horizon=horizon), "churn")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipe.fit(data)
-    scored = model.transform(data)
-    return scored.select("userId", *CHURN_FEATURES,
-                         F.col("label").cast("boolean").alias("cancelled"),
-                         vector_to_array("probability")[1].alias("churn_risk"))
+    model = pipe.fit(data.where(F.col("cutoff") < as_of))
+    return model.transform(data.where(F.col("cutoff") == as_of)).select(
+        "userId", *CHURN_FEATURES, vector_to_array("probability")[1].alias("churn_risk"))
 
 
 def _dense_ids(keys: DataFrame, key: str, out: str) -> DataFrame:

@@ -169,15 +169,8 @@ def dedup_first_arrival(identity: Sequence[str], path: str, schema,
     return run
 
 
-def minute_counts(batch: DataFrame, preview_rows: int = 20,
-                  show: Callable[[DataFrame], None] | None = None) -> DataFrame:
-    """Rows per arrival minute of one micro-batch; optionally prints a preview.
-
-    The counts are one aggregation over the batch; the preview is a bounded
-    ``show`` of at most ``preview_rows`` rows (cells cut to 20 characters).
-    """
-    if show is not None:
-        show(batch.limit(preview_rows))
+def minute_counts(batch: DataFrame) -> DataFrame:
+    """Rows per arrival minute of one micro-batch."""
     return batch.groupBy(floor_time("timestamp", 60).alias("batch_minute")) \
         .agg(F.count(F.lit(1)).alias("rows"))
 

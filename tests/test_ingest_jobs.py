@@ -32,6 +32,16 @@ def test_scan_and_minute_counts(spark, small_tables):
     assert same_rows(windows.batch_row_counts(spark, small_tables), minutes)
 
 
+def test_previews_are_printed_for_every_minute(spark, small_tables, capsys):
+    records = messages(spark, small_tables, LISTEN.topic)
+    shown = records.groupBy(F.date_trunc("minute", "timestamp").alias("batch_minute")) \
+        .agg(F.least(F.count("*"), F.lit(2)).cast("int").alias("preview_rows"))
+    assert same_rows(windows.batch_preview(spark, small_tables, rows=2), shown)
+    printed = [x for x in capsys.readouterr().out.splitlines() if " | " in x and not x.startswith("ts |")]
+    assert len(printed) == shown.agg(F.sum("preview_rows")).first()[0]
+    assert all(len(cell) <= 20 for line in printed for cell in line.split(" | ")[:4])
+
+
 def test_archive_in_a_folder(spark, small_tables, tmp_path):
     records = messages(spark, small_tables, LISTEN.topic)
     records.repartition(3).write.parquet(f"{tmp_path}/listen_messages.parquet")

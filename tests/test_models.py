@@ -1,5 +1,5 @@
 """Model jobs: the anomaly score against a brute-force pandas version, and the
-structure of recommendations, clusters and churn scores."""
+structure of recommendations and clusters, and churn risk of users like those who left."""
 
 import datetime as dt
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlake.feeds import LISTEN
 from eventlake.jobs import models
 from eventlake.jobs.common import all_bronze, bronze
+from eventlake.plans import models as plans
 
 
 def test_volume_anomalies_match_pandas(spark, tables):
@@ -52,10 +53,30 @@ def test_clusters_cover_each_user_once(spark, tables):
     assert out.cluster.nunique() > 1
 
 
-def test_churn_scores(spark, tables):
+def test_churn_risk_of_users_not_seen_to_cancel(spark):
+    # Made-up users: the first 40 cancelled after two days of errors, the next 10 have such
+    # days now, and the others never have them.
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    plays, views, changes = [], [], []
+    for u in range(100):
+        end = 4 + u % 10 if u < 40 else 15
+        for day in range(end):
+            t = start + dt.timedelta(days=day, minutes=u)
+            plays.append((u, t, u * 100 + day, 200.0, "paid", str(t.date())))
+            views.append((u, t, "NextSong", 404 if u < 50 and day >= end - 2 else 200))
+        if u < 40:
+            changes.append((u, start + dt.timedelta(days=end), "Cancellation Confirmation"))
+    got = plans.churn_prediction(
+        spark.createDataFrame(plays, "userId long, event_time timestamp, sessionId long, duration double, "
+                                     "level string, date string"),
+        spark.createDataFrame(views, "userId int, event_time timestamp, page string, status int"),
+        spark.createDataFrame([], "userId int, event_time timestamp, success boolean"),
+        spark.createDataFrame(changes, "userId int, event_time timestamp, page string"),
+        as_of=int((start + dt.timedelta(days=15)).timestamp())).toPandas().set_index("userId").churn_risk
+    assert sorted(got.index) == list(range(40, 100)) and got.between(0, 1).all()
+    assert got.loc[:49].min() > 2 * got.loc[50:].max()
+
+
+def test_churn_job_scores_active_users_once(spark, tables):
     out = models.churn_prediction(spark, tables).toPandas()
-    assert out.userId.is_unique
-    assert out.churn_risk.between(0, 1).all()
-    if out.cancelled.any() and (~out.cancelled).any():
-        # Trained on these labels: churners score above the others on average.
-        assert out[out.cancelled].churn_risk.mean() > out[~out.cancelled].churn_risk.mean()
+    assert len(out) and out.userId.is_unique and out.churn_risk.between(0, 1).all()
