@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.shingles import mix, shingle_sets
@@ -146,17 +146,37 @@ def _led(members: DataFrame, total: int) -> DataFrame:
         .select("a", F.col("v").alias("b")).distinct()
 
 
-def _across(members: DataFrame, total: int, may_link: str) -> DataFrame:
-    """Pairs (a, b) within a group that lie in different components and fulfil ``may_link``.
-
-    ``members`` has columns key, v, label and a struct ``at``, which the condition sees as
-    ``x`` and ``y``. Members outside one of the group's components are compared with all
-    others, block by block, so that no task holds all pairs of a large group.
-    """
+def _mixed(members: DataFrame, total: int) -> DataFrame:
+    """The members (``key``, ``v``, ``label``, ``at``) of groups that several components share,
+    with the group's ``size`` and the smallest label in it as ``main``."""
     groups = staged(members.groupBy("key").agg(
         F.count("*").alias("n"), F.min("label").alias("main"), F.max("label").alias("last"))
         .where("main <> last").select("key", "n", "main", F.col("n").alias("size")), "mixed")
-    mixed = staged(join_groups(members, groups, "key", total), "members")
+    return staged(join_groups(members, groups, "key", total), "members")
+
+
+def _rarest(members: DataFrame) -> DataFrame:
+    """Of the groups of each member, one for each shingle that its lead lacks, those in which
+    it can meet a similar document first.
+
+    A document similar to another shares all but a fifth of its shingles with it. So when both
+    go through theirs in one order, at most that many come before the first that they share.
+    Going from rare to frequent ones, passages that many different documents quote come last
+    and make no pairs. Shingles whose group lies in one component are the first of all.
+    """
+    own = Window.partitionBy("at.lead", "v")
+    return members.withColumn("rank", F.row_number().over(own.orderBy("size", "key"))) \
+        .withColumn("groups", F.count("*").over(own)) \
+        .where(f"at.n - at.common - groups + rank - 1 <= at.n * {100 - PERCENT} div 100").drop("rank", "groups")
+
+
+def _across(mixed: DataFrame, may_link: str) -> DataFrame:
+    """Pairs (a, b) within a group that lie in different components and fulfil ``may_link``.
+
+    ``mixed`` comes from ``_mixed``; the condition sees the struct ``at`` of both as ``x`` and
+    ``y``. Members outside one of the group's components are compared with all others, block
+    by block, so that no task holds all pairs of a large group.
+    """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     left = mixed.where("label <> main").select(
         "key", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("v").alias("a"),
@@ -170,8 +190,9 @@ def _across(members: DataFrame, total: int, may_link: str) -> DataFrame:
 
 # Two documents with the same first lead are compared among the documents of that one only.
 _HERE = "(x.first <> y.first or x.first = x.lead)"
-# Sets of these sizes can be similar enough.
-_SIZES = f"{_HERE} and 100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"
+# The most that two sets can share, by how much of each is in their lead and how much is not.
+_SHARED = "(least(x.common, y.common) + least(x.n - x.common, y.n - y.common))"
+_SIZES = f"{_HERE} and 100 * {_SHARED} >= {PERCENT} * (x.n + y.n - {_SHARED})"
 # Sets that share only shingles of a third one can be, by how many they share with it.
 _THROUGH_LEAD = f"""{_HERE} and 100 * least(x.common, y.common)
     >= {PERCENT} * (x.n + y.n - least(x.common, y.common))"""
@@ -221,9 +242,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stars.select("a", "b", "linked").union(
         staged(_compared(_led(new, total), texts), "links").select("a", "b", "linked"))
     parts = components(links)
-    rest = _across(new.join(parts, "v"), total, _SIZES).union(_across(
-        mixed.where(f"100 * common >= {PERCENT} * n").select(F.xxhash64("lead").alias("key"), "v", "at")
-        .join(parts, "v"), total, _THROUGH_LEAD)).distinct()
+    inside = mixed.where(f"100 * common >= {PERCENT} * n").select(F.xxhash64("lead").alias("key"), "v", "at")
+    rest = _across(_rarest(_mixed(new.join(parts, "v"), total)), _SIZES).union(
+        _across(_mixed(inside.join(parts, "v"), total), _THROUGH_LEAD)).distinct()
     parts = components(links.union(staged(_compared(rest, texts), "links").select("a", "b", "linked")))
 
     # Only classes with links need another id than their own smallest one.

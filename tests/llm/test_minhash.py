@@ -61,6 +61,24 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"] or r["component_id"] is None) for r in got)
 
 
+def test_passages_that_many_quote_make_few_pairs(spark, monkeypatch):
+    """Documents that share two passages, of which the first document has only one."""
+    compared, pairs = minhash._compared, []
+
+    def counted(found, texts):
+        pairs.append(found.count())
+        return compared(found, texts)
+
+    monkeypatch.setattr(minhash, "_compared", counted)
+    one, two = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("p", 60), ("q", 20)))
+    rows = [(0, one + " " + " ".join(f"lead{i}" for i in range(15)), 1, "x")]
+    rows += [(d, f"{one} {two} " + " ".join(f"own{d}x{i}" for i in range(30)), 1, "x") for d in range(1, 150)]
+    rows += [(500 + d, rows[d][1] + " more", 1, "x") for d in range(1, 150, 10)]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {d: d - 500 if d > 500 else d for d, *_ in rows}
+    assert sum(pairs) < 10 * len(rows)
+
+
 def test_empty_table(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
