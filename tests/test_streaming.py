@@ -141,6 +141,16 @@ def test_each_hour_of_a_batch_is_one_file(spark):
     assert len(per_hour) == 5 and all(r.files == 1 for r in per_hour)
 
 
+def test_large_archives_land_in_more_files(spark, monkeypatch):
+    from eventlake.sources import topics
+
+    monkeypatch.setattr(topics, "FILE_RECORDS", 10)
+    folder = new_run_dir(spark, "t-files")
+    assert stage_topic_files(topic(spark, [("1", "x")] * 100), folder, 4) == 10
+    sizes = spark.read.parquet(folder).groupBy(F.col("_metadata.file_path")).count().collect()
+    assert sum(r["count"] for r in sizes) == 100 and max(r["count"] for r in sizes) <= 20
+
+
 def test_inventory_of_a_written_table(spark):
     from eventlake.plans.lake import inventory
     from eventlake.sources import list_files
