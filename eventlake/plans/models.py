@@ -130,7 +130,8 @@ def listener_clustering(listens: DataFrame, page_views: DataFrame, k: int = 5) -
         .groupBy("userId").agg(F.avg(
             (F.unix_seconds("end_time") - F.unix_seconds("start_time")) / 60.0)
             .alias("avg_session_minutes"))
-    data = per_user.join(sessions, "userId", "left").fillna(0.0, subset=PROFILE_FEATURES)
+    # Written once: scaling, clustering and the result each read all profiles.
+    data = staged(per_user.join(sessions, "userId", "left").fillna(0.0, subset=PROFILE_FEATURES), "profiles")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

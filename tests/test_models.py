@@ -53,6 +53,12 @@ def test_clusters_cover_each_user_once(spark, tables):
     assert out.cluster.nunique() > 1
 
 
+def test_clusters_are_read_from_written_profiles(spark, small_tables):
+    out = models.listener_clustering(spark, small_tables)
+    # The listens are not shuffled again for each pass over the profiles.
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_churn_risk_of_users_not_seen_to_cancel(spark):
     # Made-up users: the first 40 cancelled after two days of errors, the next 10 have such
     # days now, and the others never have them.
